@@ -1,0 +1,64 @@
+"""Compare a Spark result with the same question answered by DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+import pandas as pd
+
+TABLES = [
+    "customer_directory", "call_log", "cached_plans", "plan_text", "widgets",
+    "txn_log", "leases", "sessions", "procedures",
+]
+
+
+def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return ("~null",)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("~null",)
+        return round(v, 6)
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        return tuple(_norm(x) for x in seq)
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    try:
+        if pd.isna(v):
+            return ("~null",)
+    except (TypeError, ValueError):
+        pass
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def rows(frame: pd.DataFrame) -> Counter:
+    frame = frame.astype(object).where(pd.notna(frame), None)
+    return Counter(tuple(_norm(v) for v in rec) for rec in frame.itertuples(index=False, name=None))
+
+
+def assert_matches(spark_df, sql: str, data_dir: str) -> int:
+    got = spark_df.toPandas()
+    want = duckdb_frame(sql, data_dir)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g, w = rows(got), rows(want)
+    if g != w:
+        missing = list((w - g).items())[:5]
+        extra = list((g - w).items())[:5]
+        raise AssertionError(f"rows differ: {sum(g.values())} vs {sum(w.values())}; missing {missing}; extra {extra}")
+    return sum(g.values())
