@@ -8,6 +8,7 @@ reach the parquet scan.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +48,29 @@ def output_root(spark: SparkSession) -> str:
     Jobs that must write a table and no explicit destination was given put
     it under this folder, which a cluster shares among its executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an output folder explicitly"
-        )
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder; a private scratch
+        # folder of this process stands in for it.
+        root = tempfile.mkdtemp(prefix="quarry-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Iterative jobs call this once per round so that a lost executor costs a
+    re-read of the last checkpoint, not a replay of every earlier round.
+    """
+    output_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
