@@ -1,5 +1,9 @@
 """Isolation anomalies and blocking found in a statement log.
 
+Every detector gives the same findings whether or not the log still holds
+rows exported twice: they aggregate with minima, maxima and latest values,
+join with semi- and anti-joins, and group reads by statement.
+
 Reads are matched to the writes and locks that could explain them through
 equi-joins on the row or table plus a time condition.  Where the key alone
 is hot (one shared table holds most of the traffic), the time condition is
@@ -17,15 +21,6 @@ from quarry.operators.timeline import interval_join, seconds_between
 from quarry.sources.tables import cut_lineage
 
 
-def horizon(log: DataFrame):
-    """The latest time in the log; open intervals are capped just after it."""
-    return log.agg(F.max(F.greatest("start_ts", "end_ts"))).first()[0]
-
-
-def _cap(col: str, at) -> F.Column:
-    return F.coalesce(F.col(col), F.lit(at))
-
-
 def dirty_reads(widgets: DataFrame, log: DataFrame) -> DataFrame:
     """Reads that returned another transaction's uncommitted value.
 
@@ -34,7 +29,6 @@ def dirty_reads(widgets: DataFrame, log: DataFrame) -> DataFrame:
     to the writes still pending when the read ended, and the latest such
     write must carry exactly the value read.
     """
-    edge = horizon(log)
     reads = read_rows(log).select(
         F.col("stmt_id").alias("r_stmt"), F.col("txn_id").alias("r_txn"), "table_name", "row_key",
         F.col("end_ts").alias("r_end"), F.col("name").alias("r_name"), F.col("quantity").alias("r_quantity"),
@@ -49,8 +43,10 @@ def dirty_reads(widgets: DataFrame, log: DataFrame) -> DataFrame:
             F.col("end_ts").alias("w_end"), F.col("name").alias("w_name"), F.col("quantity").alias("w_quantity"),
         )
         .join(fin, "w_txn", "left")
-        .withColumn("w_hi", _cap("w_finish", edge))
     )
+    # A still-open writer's interval only needs to reach the last suspect read of its row.
+    caps = suspects.groupBy("table_name", "row_key").agg(F.max("r_end").alias("_cap"))
+    writes = writes.join(caps, ["table_name", "row_key"]).withColumn("w_hi", F.coalesce("w_finish", "_cap")).drop("_cap")
     pairs = interval_join(suspects, writes, ["table_name", "row_key"], "r_end", "w_end", "w_hi").where(
         (F.col("w_end") <= F.col("r_end"))
         & (F.col("w_finish").isNull() | (F.col("r_end") < F.col("w_finish")))
@@ -132,7 +128,7 @@ def _statements(log: DataFrame, op: str) -> DataFrame:
     )
 
 
-def _blocked(waiters: DataFrame, holders: DataFrame, edge) -> DataFrame:
+def _blocked(waiters: DataFrame, holders: DataFrame) -> DataFrame:
     """Statements that waited on a holder transaction of the same table.
 
     ``holders`` has one row per (holder, table) with ``h_from``, the end of
@@ -151,7 +147,9 @@ def _blocked(waiters: DataFrame, holders: DataFrame, edge) -> DataFrame:
         & (F.col("h_from") <= F.col("s_start")) & (F.col("h_txn") != F.col("txn_id"))
     )
     timeouts = waiters.where(F.col("timed_out"))
-    open_holders = holders.withColumn("h_hi", _cap("h_finish", edge))
+    # A holder's interval only needs to reach the last timed-out start on its table.
+    caps = timeouts.groupBy("table_name").agg(F.max("s_start").alias("_cap"))
+    open_holders = holders.join(caps, "table_name").withColumn("h_hi", F.coalesce("h_finish", "_cap")).drop("_cap")
     waited = interval_join(timeouts, open_holders, ["table_name"], "s_start", "h_from", "h_hi").where(
         (F.col("h_from") <= F.col("s_start"))
         & (F.col("h_finish").isNull() | (F.col("s_start") < F.col("h_finish")))
@@ -178,7 +176,7 @@ def blocked_reads(log: DataFrame) -> DataFrame:
         .agg(F.min("end_ts").alias("h_from"))
         .join(_holder_finish(log), "h_txn", "left")
     )
-    return _blocked(_statements(log, "READ"), writers, horizon(log))
+    return _blocked(_statements(log, "READ"), writers)
 
 
 def blocked_inserts(log: DataFrame) -> DataFrame:
@@ -195,7 +193,7 @@ def blocked_inserts(log: DataFrame) -> DataFrame:
         .agg(F.min("end_ts").alias("h_from"))
         .join(_holder_finish(log), "h_txn", "left")
     )
-    pairs = _blocked(_statements(log, "INSERT"), holders, horizon(log))
+    pairs = _blocked(_statements(log, "INSERT"), holders)
     predicates = serial.groupBy(F.col("txn_id").alias("blocker_txn"), "table_name", "predicate").agg(
         F.min("end_ts").alias("p_end")
     )
@@ -222,8 +220,8 @@ def blocking_chains(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     ``edges`` holds ``txn_id -> blocker_txn``.  The search walks backwards
     from the heads (blockers that wait on nobody), one edge per round, and
     keeps only pairs it has not reached before, so it stores exactly the
-    pairs it returns.  Each round's result is checkpointed to the shared
-    folder.  Transactions that only reach cycles get one row with NULLs.
+    pairs it returns.  Each round's new pairs are checkpointed to the
+    shared folder, so a lost executor replays one round, not the search.  Transactions that only reach cycles get one row with NULLs.
     """
     e = edges.select(F.col("txn_id").alias("src"), F.col("blocker_txn").alias("dst")).distinct()
     e = cut_lineage(e)
@@ -242,7 +240,8 @@ def blocking_chains(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(step))
+        # Every round is checkpointed, so the union stays a shallow list of scans.
+        reached = reached.unionByName(step)
         frontier = step
     found = reached.select(F.col("node").alias("txn_id"), "head_txn", F.col("depth").cast("int").alias("depth"))
     stuck = waiting.join(found.select(F.col("txn_id").alias("node")), "node", "left_anti").select(

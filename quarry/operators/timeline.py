@@ -36,38 +36,31 @@ def tick(ts: Column) -> Column:
     return F.floor(F.timestamp_diff("MICROSECOND", origin, ts) / F.lit(TICK_US)).cast("long")
 
 
-def _empty() -> Column:
-    return F.array().cast("array<long>")
+def _covering_segments(intervals: DataFrame, lo: str, hi: str, levels: int) -> DataFrame:
+    """One row per interval and canonical dyadic segment, as ``_level, _s``.
 
-
-def _tag_level(level: int):
-    def tag(seg: Column) -> Column:
-        return F.struct(F.lit(level).alias("level"), seg.alias("seg"))
-
-    return tag
-
-
-def _segments(lo: Column, hi: Column, levels: int) -> Column:
-    """Canonical dyadic segments covering ticks ``[lo, hi]`` as ``array<struct<level, seg>>``."""
-    per_level = []
-    for level in range(levels + 1):
-        size = 1 << level
-        a = F.shiftright(lo + F.lit(size - 1), level)
-        b = F.shiftright(hi + F.lit(1), level) - F.lit(1)
-        if level == levels:
-            segs = F.when(a <= b, F.sequence(a, b)).otherwise(_empty())
-        else:
-            pa = F.shiftright(lo + F.lit(2 * size - 1), level + 1)
-            pb = F.shiftright(hi + F.lit(1), level + 1) - F.lit(1)
-            left = F.when(a <= pa * 2 - 1, F.array(a)).otherwise(_empty())
-            right = F.when(pb * 2 + 2 <= b, F.array(b)).otherwise(_empty())
-            segs = (
-                F.when(a > b, _empty())
-                .when(pa > pb, F.sequence(a, b))
-                .otherwise(F.concat(left, right))
-            )
-        per_level.append(F.transform(segs, _tag_level(level)))
-    return F.flatten(F.array(*per_level))
+    At level ``l`` the segments inside ``[lo, hi]`` run from ``_a`` to
+    ``_b``, and those whose parent is also inside from ``2 * _pa`` to
+    ``2 * _pb + 1``; what is left is at most one segment at each end.  At
+    the top level every inside segment is kept.
+    """
+    rows = (
+        intervals.withColumn("_lo", tick(F.col(lo)))
+        .withColumn("_hi", tick(F.col(hi)))
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+        .withColumn("_a", F.expr("shiftright(_lo + shiftleft(1L, _level) - 1, _level)"))
+        .withColumn("_b", F.expr("shiftright(_hi + 1, _level) - 1"))
+        .withColumn("_pa", F.expr("shiftright(_lo + shiftleft(1L, _level + 1) - 1, _level + 1)"))
+        .withColumn("_pb", F.expr("shiftright(_hi + 1, _level + 1) - 1"))
+    )
+    segs = F.expr(
+        f"""CASE
+              WHEN _a > _b THEN array()
+              WHEN _level = {levels} OR _pa > _pb THEN sequence(_a, _b)
+              ELSE concat(IF(_a <= 2 * _pa - 1, array(_a), array()), IF(2 * _pb + 2 <= _b, array(_b), array()))
+            END"""
+    )
+    return rows.withColumn("_s", F.explode(segs)).drop("_lo", "_hi", "_a", "_b", "_pa", "_pb")
 
 
 def interval_join(
@@ -87,18 +80,11 @@ def interval_join(
     result is a superset at one-second resolution: apply the exact
     condition afterwards.
     """
-    p = points.withColumn(
-        "_seg",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(level).alias("level"), F.shiftright(tick(F.col(at)), level).alias("seg"))
-                    for level in range(levels + 1)
-                ]
-            )
-        ),
+    p = (
+        points.withColumn("_t", tick(F.col(at)))
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+        .withColumn("_s", F.expr("shiftright(_t, _level)"))
+        .drop("_t")
     )
-    i = intervals.withColumn("_seg", F.explode(_segments(tick(F.col(lo)), tick(F.col(hi)), levels)))
-    p = p.select("*", F.col("_seg.level").alias("_level"), F.col("_seg.seg").alias("_s")).drop("_seg")
-    i = i.select("*", F.col("_seg.level").alias("_level"), F.col("_seg.seg").alias("_s")).drop("_seg")
+    i = _covering_segments(intervals, lo, hi, levels)
     return p.join(i, [*keys, "_level", "_s"]).drop("_level", "_s")

@@ -11,8 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import anomalies as A
-from quarry.plans.history import txn_log, widgets
-from quarry.sources.tables import fresh_dir, write_table
+from quarry.plans.history import widgets
+from quarry.sources.tables import fresh_dir, read_table, write_table
+
+
+def txn_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement log as exported, copies included.
+
+    The detectors below only take minima, maxima, latest versions, and
+    semi- or anti-joins, and they group reads by statement, so rows exported
+    twice cannot change a finding.  Skipping the all-column deduplication
+    saves a shuffle of the whole log.
+    """
+    return read_table(spark, data_dir, "txn_log")
 
 
 def dirty_reads(spark: SparkSession, data_dir: str) -> DataFrame:

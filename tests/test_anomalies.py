@@ -20,3 +20,23 @@ def test_matches_duckdb(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     n = assert_matches(job(spark, data_dir), sql, data_dir)
     print(job.__name__, folder, n)
+
+
+def test_copies_do_not_change_findings(spark, odd):
+    from quarry.operators import anomalies as ops
+    from quarry.operators.history import distinct_log
+    from quarry.sources.tables import read_table
+    from tests.oracle import rows
+
+    raw = read_table(spark, odd, "txn_log")
+    doubled = raw.unionByName(raw)
+    clean = distinct_log(raw)
+    w = read_table(spark, odd, "widgets")
+    for job in (
+        lambda log: ops.dirty_reads(w, log),
+        ops.non_repeatable_reads,
+        ops.phantom_reads,
+        ops.blocked_reads,
+        ops.blocked_inserts,
+    ):
+        assert rows(job(doubled).toPandas()) == rows(job(clean).toPandas())
