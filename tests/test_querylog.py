@@ -24,3 +24,52 @@ CASES = [
 def test_matches_duckdb(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_plans_within_bounds(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = duckdb_frame(L.PLAN_BLOAT_REPORT_SQL, data_dir).set_index("template")
+    got = L.approx_plans_per_template(spark, data_dir).toPandas().set_index("template")
+    assert set(got.index) == set(exact.index)
+    for t, row in got.iterrows():
+        plans = exact.loc[t, "plans"]
+        assert row.calls == exact.loc[t, "calls"]
+        if plans <= 100:
+            assert row.approx_plans == plans
+        else:
+            assert abs(row.approx_plans - plans) <= 0.05 * plans
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_quantiles_within_rank_error(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    values = duckdb_frame(
+        "SELECT proc_name, rows_returned FROM (SELECT DISTINCT * FROM call_log) WHERE rows_returned IS NOT NULL",
+        data_dir,
+    )
+    got = L.approx_rows_returned_quantiles(spark, data_dir).toPandas()
+    for _, row in got.iterrows():
+        grp = values[values.proc_name.isna()] if row.proc_name is None else values[values.proc_name == row.proc_name]
+        ordered = sorted(grp.rows_returned.astype(int))
+        n = len(ordered)
+        assert row.calls == n
+        for q, v in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
+            assert ranks, (row.proc_name, q, v)
+            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_frequent_params_meet_share_bounds(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    truth = duckdb_frame(
+        """WITH c AS (SELECT * FROM (SELECT DISTINCT * FROM call_log) WHERE proc_name IS NOT NULL AND param_value IS NOT NULL)
+           SELECT proc_name, param_value, count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY proc_name) AS share
+           FROM c GROUP BY 1, 2""",
+        data_dir,
+    )
+    got = {(r.proc_name, r.param_value) for r in L.approx_frequent_params(spark, data_dir).collect()}
+    must = {(r.proc_name, r.param_value) for r in truth.itertuples() if r.share >= 0.01}
+    never = {(r.proc_name, r.param_value) for r in truth.itertuples() if r.share < 0.005}
+    assert must <= got and not (got & never)
