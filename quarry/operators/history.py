@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.timeline import seconds_between
+from quarry.operators.timeline import carry, rank_within, seconds_between
 
 FINISH_OPS = ("COMMIT", "ROLLBACK")
 WRITE_OPS = ("INSERT", "UPDATE")
@@ -133,10 +133,12 @@ def uncommitted_as_of(widgets: DataFrame, log: DataFrame, at) -> DataFrame:
 def committed_at(widgets: DataFrame, log: DataFrame, probes: DataFrame, at: str) -> DataFrame:
     """Add ``committed``, the committed version of each probe's row at its time ``at``.
 
-    An as-of join: base rows, committed versions and probes are sorted
+    An as-of join: base rows, committed versions and probes are ordered
     together per row key, versions before probes at equal times (a commit
     at exactly ``at`` is visible), and each probe takes the last version
-    before it.  ``committed`` is NULL when the row did not exist then.
+    before it.  The ordering runs per time bucket (see ``carry``), so a hot
+    row is not sorted in one task.  ``committed`` is NULL when the row did
+    not exist then.
     """
     versions = committed_writes(log).select(
         "table_name", "row_key", F.col("commit_ts").alias("_t"), F.lit(0).alias("_kind"),
@@ -152,12 +154,7 @@ def committed_at(widgets: DataFrame, log: DataFrame, probes: DataFrame, at: str)
         F.lit(None).cast(versions.schema["_v"].dataType).alias("_v"),
     )
     events = p.unionByName(versions, allowMissingColumns=True).unionByName(base, allowMissingColumns=True)
-    w = (
-        Window.partitionBy("table_name", "row_key")
-        .orderBy(F.col("_t").asc_nulls_first(), "_kind", "_o1", "_o2")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    out = events.withColumn("committed", F.last("_v", ignorenulls=True).over(w))
+    out = carry(events, ["table_name", "row_key"], "_t", ["_t", "_kind", "_o1", "_o2"], F.col("_v"), "committed")
     return out.where(F.col("_kind") == 1).select(*probes.columns, "committed")
 
 
@@ -216,14 +213,17 @@ def version_history(widgets: DataFrame, log: DataFrame) -> DataFrame:
         F.col("widget_name").alias("name"), "quantity",
     )
     u = base.unionByName(writes)
-    key = Window.partitionBy("table_name", "row_key")
-    w = key.orderBy("_kind", "valid_from", "_o1", "_o2")
-    has_base = F.max((F.col("_kind") == 0).cast("int")).over(key)
-    return u.select(
+    key = ["table_name", "row_key"]
+    order = ["valid_from", "_kind", "_o1", "_o2"]
+    ranked = rank_within(u, key, "valid_from", order, "_pos")
+    with_base = carry(ranked, key, "valid_from", order, F.when(F.col("_kind") == 0, F.lit(1)), "_has_base")
+    with_next = carry(
+        with_base, key, "valid_from", order, F.col("valid_from"), "valid_to", include_current=False, backward=True
+    )
+    return with_next.select(
         "table_name", "row_key",
-        (F.row_number().over(w) - has_base).cast("int").alias("version"),
-        "name", "quantity", "txn_id", "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        (F.col("_pos") - F.coalesce(F.col("_has_base"), F.lit(0))).cast("int").alias("version"),
+        "name", "quantity", "txn_id", "valid_from", "valid_to",
     )
 
 

@@ -3,32 +3,29 @@
 A pooled session keeps the isolation level its last user set.  Each
 session's checkouts are ordered by open time; the previous checkout's level
 at release and the latest level anybody in the session asked for are
-carried forward with window functions partitioned by session.
+carried forward per session and time bucket (see ``carry``), so a session
+that serves a large share of all checkouts is not handled in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.isolation import READ_COMMITTED, SERIALIZABLE, decode_isolation
-
-
-def _session_order() -> Window:
-    return Window.partitionBy("session_id").orderBy("opened_ts", "lease_id")
+from quarry.operators.timeline import carry
 
 
 def pool_leaks(leases: DataFrame, default_level: int = READ_COMMITTED) -> DataFrame:
     """Checkouts that inherited an earlier user's isolation level, with the checkout that set it."""
-    w = _session_order()
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    requested = F.when(
-        F.col("requested_level").isNotNull(), F.struct("requested_level", "lease_id", "app")
+    order = ["opened_ts", "lease_id"]
+    prev = carry(
+        leases, ["session_id"], "opened_ts", order, F.struct(F.col("level_at_close").alias("c")), "_prev",
+        include_current=False,
     )
-    flagged = leases.select(
-        "lease_id", "session_id", "app", "level_at_open",
-        F.lag("level_at_close").over(w).alias("prev_close"),
-        F.last(requested, ignorenulls=True).over(earlier).alias("origin"),
+    requested = F.when(F.col("requested_level").isNotNull(), F.struct("requested_level", "lease_id", "app"))
+    flagged = carry(prev, ["session_id"], "opened_ts", order, requested, "origin", include_current=False).select(
+        "lease_id", "session_id", "app", "level_at_open", F.col("_prev.c").alias("prev_close"), "origin"
     )
     leak = (
         (F.col("level_at_open") != F.lit(default_level))
@@ -50,12 +47,15 @@ def implicit_serializable(leases: DataFrame, default_level: int = READ_COMMITTED
 
 def pool_polluters(leases: DataFrame, default_level: int = READ_COMMITTED) -> DataFrame:
     """Checkouts that released their session at a non-default level while others came after."""
-    w = _session_order()
-    nxt = leases.select(
+    following = carry(
+        leases, ["session_id"], "opened_ts", ["opened_ts", "lease_id"],
+        F.struct(F.col("lease_id").alias("id"), F.col("app").alias("app"), F.col("level_at_open").alias("level")),
+        "_next", include_current=False, backward=True,
+    )
+    nxt = following.select(
         "lease_id", "session_id", "app", "requested_level", "level_at_close",
-        F.lead("lease_id").over(w).alias("next_lease"),
-        F.lead("app").over(w).alias("next_app"),
-        F.lead("level_at_open").over(w).alias("next_level_at_open"),
+        F.col("_next.id").alias("next_lease"), F.col("_next.app").alias("next_app"),
+        F.col("_next.level").alias("next_level_at_open"),
     )
     return nxt.where(
         F.col("level_at_close").isNotNull()

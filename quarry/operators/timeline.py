@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ticks count whole seconds from this origin, so they are never negative.
@@ -88,3 +88,92 @@ def interval_join(
     )
     i = _covering_segments(intervals, lo, hi, levels)
     return p.join(i, [*keys, "_level", "_s"]).drop("_level", "_s")
+
+
+# Width of the time buckets that split one key's timeline.
+BUCKET_SECONDS = 3600
+
+
+def _bucket(ts: Column, seconds: int) -> Column:
+    """Time bucket of ``ts``; rows without a time sort before every bucket."""
+    return F.coalesce(F.floor(tick(ts) / F.lit(seconds)).cast("long"), F.lit(-1).cast("long"))
+
+
+def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` treating NULL keys as equal, as grouping does; keeps one copy of ``cols``."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
+def carry(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    include_current: bool = True,
+    backward: bool = False,
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` among rows of the same ``keys`` up to each row.
+
+    The same as ``last(value, ignorenulls)`` over a window partitioned by
+    ``keys`` and ordered by ``order`` (whose first column is ``time_col``,
+    ascending, NULLs first), framed up to the current row or, without
+    ``include_current``, up to the row before.  With ``backward`` it is the
+    first non-null value from the row on (or after it).
+
+    A plain window would put every row of a key in one task.  Here each
+    key's timeline is cut into time buckets: the last value of every bucket
+    is a hash aggregate (combined map-side), the value carried into a bucket
+    comes from a window over one row per bucket, and rows are ordered only
+    within their bucket.  A hot key is spread over as many tasks as it has
+    busy buckets.
+    """
+    keys = list(keys)
+    rank = F.struct(*[F.col(c) for c in order])
+    tagged = df.withColumn("_b", _bucket(F.col(time_col), bucket_seconds)).withColumn("_val", value)
+    pick = F.min_by if backward else F.max_by
+    per_bucket = (
+        tagged.where(F.col("_val").isNotNull())
+        .groupBy(*keys, "_b")
+        .agg(pick("_val", rank).alias("_edge"))
+    )
+    buckets = _join_on(tagged.select(*keys, "_b").distinct(), per_bucket, [*keys, "_b"], "left")
+    bucket_order = F.col("_b").desc() if backward else F.col("_b").asc()
+    across = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select(*keys, "_b", F.last("_edge", ignorenulls=True).over(across).alias("_in"))
+    row_order = [F.col(c).desc_nulls_last() if backward else F.col(c).asc_nulls_first() for c in order]
+    upto = 0 if include_current else -1
+    within = Window.partitionBy(*keys, "_b").orderBy(*row_order).rowsBetween(Window.unboundedPreceding, upto)
+    joined = _join_on(tagged, carried, [*keys, "_b"])
+    return joined.withColumn(out, F.coalesce(F.last("_val", ignorenulls=True).over(within), F.col("_in"))).drop(
+        "_b", "_val", "_in"
+    )
+
+
+def rank_within(
+    df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], out: str, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """Add ``out``: the row's position (1, 2, ...) among rows of the same ``keys`` in ``order``.
+
+    Rows are counted per time bucket, the counts of earlier buckets are
+    summed over one row per bucket, and rows are numbered within their
+    bucket, so a hot key is not numbered in one task.
+    """
+    keys = list(keys)
+    tagged = df.withColumn("_b", _bucket(F.col(time_col), bucket_seconds))
+    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return (
+        _join_on(tagged, offsets, [*keys, "_b"])
+        .withColumn(out, F.col("_offset") + F.row_number().over(within))
+        .drop("_b", "_offset")
+    )

@@ -34,3 +34,56 @@ def test_interval_join_matches_brute_force(spark):
         if pk == ik and lo <= at <= hi
     }
     assert set(pairs) == want
+
+
+def _window_reference(rows, include_current, backward):
+    """Brute force: last non-null value per key up to (or from) each row."""
+    out = {}
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for k, rs in by_key.items():
+        rs = sorted(rs, key=lambda r: (r[2] is not None, r[2] or BASE, r[1]))
+        if backward:
+            rs = rs[::-1]
+        seen = None
+        for r in rs:
+            if include_current and r[3] is not None:
+                seen = r[3]
+            out[r[1]] = seen
+            if not include_current and r[3] is not None:
+                seen = r[3]
+    return out
+
+
+import pytest
+from quarry.operators.timeline import carry, rank_within
+
+
+@pytest.mark.parametrize("include_current", [True, False])
+@pytest.mark.parametrize("backward", [False, True])
+def test_carry_matches_window(spark, include_current, backward):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(600):
+        key = rnd.choice(["hot", "hot", "hot", "a", "b"])
+        at = None if rnd.random() < 0.03 else _ts(rnd.uniform(0, 40_000))
+        val = None if rnd.random() < 0.4 else rnd.randint(0, 9)
+        rows.append((key, i, at, val))
+    df = spark.createDataFrame(rows, "k string, id int, at timestamp_ntz, v int")
+    got = carry(df, ["k"], "at", ["at", "id"], F.col("v"), "out", include_current, backward, bucket_seconds=600)
+    result = {r.id: r.out for r in got.collect()}
+    assert result == _window_reference(rows, include_current, backward)
+
+
+def test_rank_within_matches_row_number(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice("xy"), i, _ts(rnd.uniform(0, 20_000))) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, id int, at timestamp_ntz")
+    got = {r.id: r.pos for r in rank_within(df, ["k"], "at", ["at", "id"], "pos", bucket_seconds=300).collect()}
+    want = {}
+    for k in "xy":
+        ordered = sorted((r for r in rows if r[0] == k), key=lambda r: (r[2], r[1]))
+        for pos, r in enumerate(ordered, 1):
+            want[r[1]] = pos
+    assert got == want
