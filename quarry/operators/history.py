@@ -212,17 +212,16 @@ def version_history(widgets: DataFrame, log: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("_o2"), F.lit(None).cast("long").alias("txn_id"),
         F.col("widget_name").alias("name"), "quantity",
     )
-    u = base.unionByName(writes)
     key = ["table_name", "row_key"]
     order = ["valid_from", "_kind", "_o1", "_o2"]
-    ranked = rank_within(u, key, "valid_from", order, "_pos")
-    with_base = carry(ranked, key, "valid_from", order, F.when(F.col("_kind") == 0, F.lit(1)), "_has_base")
+    numbered = rank_within(writes, key, "valid_from", order, "version").unionByName(
+        base.withColumn("version", F.lit(0).cast("long"))
+    )
     with_next = carry(
-        with_base, key, "valid_from", order, F.col("valid_from"), "valid_to", include_current=False, backward=True
+        numbered, key, "valid_from", order, F.col("valid_from"), "valid_to", include_current=False, backward=True
     )
     return with_next.select(
-        "table_name", "row_key",
-        (F.col("_pos") - F.coalesce(F.col("_has_base"), F.lit(0))).cast("int").alias("version"),
+        "table_name", "row_key", F.col("version").cast("int").alias("version"),
         "name", "quantity", "txn_id", "valid_from", "valid_to",
     )
 

@@ -99,14 +99,10 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.coalesce(F.floor(tick(ts) / F.lit(seconds)).cast("long"), F.lit(-1).cast("long"))
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` treating NULL keys as equal, as grouping does; keeps one copy of ``cols``."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+def _key(keys: Sequence[str]) -> Column:
+    """One struct column for the keys: equal structs match even where a field is NULL,
+    as grouping treats NULL keys, so a plain equi-join on it is NULL-safe."""
+    return F.struct(*[F.col(c) for c in keys])
 
 
 def carry(
@@ -133,27 +129,26 @@ def carry(
     is a hash aggregate (combined map-side), the value carried into a bucket
     comes from a window over one row per bucket, and rows are ordered only
     within their bucket.  A hot key is spread over as many tasks as it has
-    busy buckets.
+    busy buckets.  The join back and the in-bucket window share one
+    partitioning on (key, bucket).
     """
-    keys = list(keys)
-    rank = F.struct(*[F.col(c) for c in order])
-    tagged = df.withColumn("_b", _bucket(F.col(time_col), bucket_seconds)).withColumn("_val", value)
-    pick = F.min_by if backward else F.max_by
-    per_bucket = (
-        tagged.where(F.col("_val").isNotNull())
-        .groupBy(*keys, "_b")
-        .agg(pick("_val", rank).alias("_edge"))
+    tagged = (
+        df.withColumn("_kid", _key(keys))
+        .withColumn("_b", _bucket(F.col(time_col), bucket_seconds))
+        .withColumn("_val", value)
     )
-    buckets = _join_on(tagged.select(*keys, "_b").distinct(), per_bucket, [*keys, "_b"], "left")
+    rank = F.when(F.col("_val").isNotNull(), F.struct(*[F.col(c) for c in order]))
+    pick = F.min_by if backward else F.max_by
+    per_bucket = tagged.groupBy("_kid", "_b").agg(pick("_val", rank).alias("_edge"))
     bucket_order = F.col("_b").desc() if backward else F.col("_b").asc()
-    across = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.select(*keys, "_b", F.last("_edge", ignorenulls=True).over(across).alias("_in"))
+    across = Window.partitionBy("_kid").orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_kid", "_b", F.last("_edge", ignorenulls=True).over(across).alias("_in"))
     row_order = [F.col(c).desc_nulls_last() if backward else F.col(c).asc_nulls_first() for c in order]
     upto = 0 if include_current else -1
-    within = Window.partitionBy(*keys, "_b").orderBy(*row_order).rowsBetween(Window.unboundedPreceding, upto)
-    joined = _join_on(tagged, carried, [*keys, "_b"])
+    within = Window.partitionBy("_kid", "_b").orderBy(*row_order).rowsBetween(Window.unboundedPreceding, upto)
+    joined = tagged.join(carried, ["_kid", "_b"])
     return joined.withColumn(out, F.coalesce(F.last("_val", ignorenulls=True).over(within), F.col("_in"))).drop(
-        "_b", "_val", "_in"
+        "_kid", "_b", "_val", "_in"
     )
 
 
@@ -166,14 +161,13 @@ def rank_within(
     summed over one row per bucket, and rows are numbered within their
     bucket, so a hot key is not numbered in one task.
     """
-    keys = list(keys)
-    tagged = df.withColumn("_b", _bucket(F.col(time_col), bucket_seconds))
-    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    tagged = df.withColumn("_kid", _key(keys)).withColumn("_b", _bucket(F.col(time_col), bucket_seconds))
+    counts = tagged.groupBy("_kid", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_kid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_kid", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_kid", "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return (
-        _join_on(tagged, offsets, [*keys, "_b"])
+        tagged.join(offsets, ["_kid", "_b"])
         .withColumn(out, F.col("_offset") + F.row_number().over(within))
-        .drop("_b", "_offset")
+        .drop("_kid", "_b", "_offset")
     )
