@@ -38,9 +38,14 @@ def pool_leaks(leases: DataFrame, default_level: int = READ_COMMITTED) -> DataFr
     )
 
 
-def implicit_serializable(leases: DataFrame, default_level: int = READ_COMMITTED) -> DataFrame:
-    """Per application, serializable checkouts that nobody asked for and no leak explains."""
-    leaks = pool_leaks(leases, default_level).select("lease_id")
+def implicit_serializable(
+    leases: DataFrame, default_level: int = READ_COMMITTED, leaks: DataFrame | None = None
+) -> DataFrame:
+    """Per application, serializable checkouts that nobody asked for and no leak explains.
+
+    ``leaks`` may pass in an already computed ``pool_leaks`` result.
+    """
+    leaks = (leaks if leaks is not None else pool_leaks(leases, default_level)).select("lease_id")
     cand = leases.where((F.col("level_at_open") == SERIALIZABLE) & F.col("requested_level").isNull())
     return cand.join(leaks, "lease_id", "left_anti").groupBy("app").agg(F.count(F.lit(1)).alias("leases"))
 
@@ -95,7 +100,7 @@ def audit(leases: DataFrame, default_level: int = READ_COMMITTED) -> DataFrame:
         leases.select("app", one.alias("leases"), zero.alias("leaked"), zero.alias("caused"), zero.alias("implicit_serializable")),
         leaks.select("app", zero.alias("leases"), one.alias("leaked"), zero.alias("caused"), zero.alias("implicit_serializable")),
         leaks.select(F.col("origin_app").alias("app"), zero.alias("leases"), zero.alias("leaked"), one.alias("caused"), zero.alias("implicit_serializable")),
-        implicit_serializable(leases, default_level).select(
+        implicit_serializable(leases, default_level, leaks).select(
             "app", zero.alias("leases"), zero.alias("leaked"), zero.alias("caused"), F.col("leases").alias("implicit_serializable")
         ),
     ]
