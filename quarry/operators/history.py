@@ -1,7 +1,9 @@
 """Transactions and row versions rebuilt from a statement log.
 
 The log holds one row per statement and row it touched; ``COMMIT`` and
-``ROLLBACK`` rows end a transaction.  Nothing here replays the log in
+``ROLLBACK`` rows end a transaction.  Rows exported twice are equal in every
+column.  Operators that keep the latest version or take minima ignore them;
+those that emit one row per read or write deduplicate just those rows.  Nothing here replays the log in
 order: per-transaction facts are hash aggregates, and the state of a row at
 a moment is the greatest version by commit order, found with ``max_by`` in
 an aggregate that combines map-side, so a hot row or table is
@@ -177,7 +179,7 @@ def version_at_read(widgets: DataFrame, log: DataFrame, anchor: str = "statement
     reads = read_rows(log).select(
         "stmt_id", "txn_id", "table_name", "row_key", "start_ts",
         F.col("name").alias("read_name"), F.col("quantity").alias("read_quantity"),
-    )
+    ).dropDuplicates()
     if anchor == "statement":
         probes = reads.withColumn("anchor_ts", F.col("start_ts"))
     elif anchor == "transaction":
@@ -205,7 +207,7 @@ def version_history(widgets: DataFrame, log: DataFrame) -> DataFrame:
     writes = committed_writes(log).select(
         "table_name", "row_key", F.lit(1).alias("_kind"), F.col("commit_ts").alias("valid_from"),
         F.col("end_ts").alias("_o1"), F.col("stmt_id").alias("_o2"), "txn_id", "name", "quantity",
-    )
+    ).dropDuplicates()
     base = widgets.select(
         "table_name", F.col("widget_id").alias("row_key"), F.lit(0).alias("_kind"),
         F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("_o1"),
@@ -264,7 +266,9 @@ def insert_committed(widgets: DataFrame, log: DataFrame) -> DataFrame:
     ``last_updated`` was omitted by the insert and takes its default, the
     time the insert ran.
     """
-    inserts = committed_writes(log).where(F.col("op") == "INSERT")
+    inserts = committed_writes(log).where(F.col("op") == "INSERT").dropDuplicates(
+        [c for c in log.columns]
+    )
     return inserts.select(
         F.col("row_key").alias("widget_id"), "table_name", F.col("name").alias("widget_name"),
         "quantity", F.col("start_ts").alias("last_updated"),

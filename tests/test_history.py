@@ -24,3 +24,25 @@ CASES = [
 def test_matches_duckdb(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+def test_copies_do_not_change_states_or_versions(spark, odd):
+    from quarry.operators import history as ops
+    from quarry.plans.params import log_midpoint
+    from quarry.sources.tables import read_table
+    from tests.oracle import rows
+
+    raw = read_table(spark, odd, "txn_log")
+    doubled = raw.unionByName(raw)
+    clean = ops.distinct_log(raw)
+    w = read_table(spark, odd, "widgets")
+    at = log_midpoint(raw, "start_ts", "end_ts")
+    for job in (
+        lambda log: ops.committed_as_of(w, log, at),
+        lambda log: ops.uncommitted_as_of(w, log, at),
+        lambda log: ops.version_at_read(w, log, "statement"),
+        lambda log: ops.version_history(w, log),
+        lambda log: ops.replay_merge(w, log),
+        lambda log: ops.insert_committed(w, log),
+    ):
+        assert rows(job(doubled).toPandas()) == rows(job(clean).toPandas())
