@@ -244,3 +244,38 @@ SELECT 'blocked_read', stmt_id, txn_id, table_name, CAST(NULL AS BIGINT), blocke
 UNION ALL
 SELECT 'blocked_insert', stmt_id, txn_id, table_name, CAST(NULL AS BIGINT), blocker_txn FROM ({BLOCKED_INSERTS_SQL})
 """
+
+
+def lock_wait_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and hour: blocked reads and inserts, their total and longest wait.
+
+    Shows when and where lock contention peaks.  The hour is the hour in
+    which the waiting statement started.
+    """
+    log = txn_log(spark, data_dir)
+    starts = log.groupBy("stmt_id").agg(F.min("start_ts").alias("start_ts"))
+    waits = (
+        A.blocked_reads(log).select("stmt_id", "table_name", "wait_s", F.lit("read").alias("kind"))
+        .unionByName(A.blocked_inserts(log).select("stmt_id", "table_name", "wait_s", F.lit("insert").alias("kind")))
+        .join(starts, "stmt_id")
+    )
+    return waits.groupBy("table_name", F.date_trunc("hour", "start_ts").alias("hour")).agg(
+        F.count(F.when(F.col("kind") == "read", 1)).alias("blocked_reads"),
+        F.count(F.when(F.col("kind") == "insert", 1)).alias("blocked_inserts"),
+        F.sum("wait_s").alias("total_wait_s"),
+        F.max("wait_s").alias("max_wait_s"),
+    )
+
+
+LOCK_WAIT_BY_TABLE_SQL = f"""
+WITH w AS (
+  SELECT stmt_id, table_name, wait_s, 'read' AS kind FROM ({BLOCKED_READS_SQL})
+  UNION ALL
+  SELECT stmt_id, table_name, wait_s, 'insert' AS kind FROM ({BLOCKED_INSERTS_SQL})),
+s AS (SELECT stmt_id, min(start_ts) AS start_ts FROM txn_log GROUP BY 1)
+SELECT w.table_name, date_trunc('hour', s.start_ts) AS hour,
+       count(*) FILTER (WHERE kind = 'read') AS blocked_reads,
+       count(*) FILTER (WHERE kind = 'insert') AS blocked_inserts,
+       sum(wait_s) AS total_wait_s, max(wait_s) AS max_wait_s
+FROM w JOIN s ON s.stmt_id = w.stmt_id GROUP BY 1, 2
+"""

@@ -300,3 +300,38 @@ t AS (SELECT proc_name, count(*) AS total FROM c GROUP BY 1)
 SELECT v.proc_name, v.param_value, v.approx_calls, v.approx_calls / t.total AS share
 FROM v JOIN t ON t.proc_name = v.proc_name WHERE v.approx_calls / t.total >= 0.0075
 """
+
+
+def sniffing_by_epoch(
+    spark: SparkSession, data_dir: str, proc: str = Q.COMPANY_PROC, ratio: float = 10
+) -> DataFrame:
+    """Per cache epoch of the company procedure: calls, the sniffed argument and the risky calls.
+
+    ``risky_calls`` counts calls whose argument is at least ``ratio`` times
+    more or less selective than the one the epoch's plan was compiled for.
+    """
+    cand = Q.sniffing_candidates(calls(spark, data_dir), read_table(spark, data_dir, "customer_directory"), proc)
+    return cand.groupBy("cache_epoch").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.first("first_param").alias("first_param"),
+        F.first("first_n").alias("first_n"),
+        F.count(F.when(Q.sniffing_flag(ratio), 1)).alias("risky_calls"),
+        F.max("n").alias("max_n"),
+        F.min("n").alias("min_n"),
+    )
+
+
+SNIFFING_BY_EPOCH_SQL = f"""
+WITH {_COUNTS},
+cn AS (SELECT c.*, coalesce(co.n, 0) AS n FROM {_CALLS} c LEFT JOIN co ON co.v = c.param_value
+       WHERE c.proc_name = 'dbo.ListCustomersByCompany'),
+r AS (SELECT *, first_value(call_id) OVER w AS first_call, first_value(param_value) OVER w AS first_param,
+             first_value(n) OVER w AS first_n
+      FROM cn WINDOW w AS (PARTITION BY cache_epoch ORDER BY ts, call_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT cache_epoch, count(*) AS calls, any_value(first_param) AS first_param, any_value(first_n) AS first_n,
+       count(*) FILTER (WHERE call_id <> first_call AND greatest(n, first_n) >= 10 * greatest(least(n, first_n), 1))
+         AS risky_calls,
+       max(n) AS max_n, min(n) AS min_n
+FROM r GROUP BY cache_epoch
+"""

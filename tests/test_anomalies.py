@@ -11,6 +11,7 @@ CASES = [
     (A.blocked_inserts, A.BLOCKED_INSERTS_SQL),
     (A.blocking_chains, A.BLOCKING_CHAINS_SQL),
     (A.isolation_anomaly_report, A.ISOLATION_ANOMALY_REPORT_SQL),
+    (A.lock_wait_by_table, A.LOCK_WAIT_BY_TABLE_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (L.injection_exposure_by_proc, L.INJECTION_EXPOSURE_BY_PROC_SQL),
     (L.rendered_email_statements, L.RENDERED_EMAIL_STATEMENTS_SQL),
     (L.approx_frequent_params, L.APPROX_FREQUENT_PARAMS_SQL),
+    (L.sniffing_by_epoch, L.SNIFFING_BY_EPOCH_SQL),
 ]
 
 
