@@ -168,15 +168,36 @@ def _holder_finish(log: DataFrame) -> DataFrame:
     return finishes(log).select(F.col("txn_id").alias("h_txn"), F.col("finish_ts").alias("h_finish"))
 
 
-def blocked_reads(log: DataFrame) -> DataFrame:
-    """Reads that waited on another transaction's open write to the same table."""
+def blocked_reads(
+    log: DataFrame, new_statements: DataFrame | None = None, new_transactions: DataFrame | None = None
+) -> DataFrame:
+    """Reads that waited on another transaction's open write to the same table.
+
+    With ``new_statements`` (``stmt_id``) and ``new_transactions``
+    (``txn_id``), only findings whose read is among the new statements or
+    whose blocker is among the new transactions are computed: a finding
+    depends only on its read's rows and its blocker's writes and finish, so
+    a log that grew by those rows has no other new findings.
+    """
     writers = (
         log.where(F.col("op").isin(*WRITE_OPS) & F.col("table_name").isNotNull())
         .groupBy(F.col("txn_id").alias("h_txn"), "table_name")
         .agg(F.min("end_ts").alias("h_from"))
         .join(_holder_finish(log), "h_txn", "left")
     )
-    return _blocked(_statements(log, "READ"), writers)
+    waiters = _statements(log, "READ")
+    if new_statements is None and new_transactions is None:
+        return _blocked(waiters, writers)
+    parts = []
+    if new_statements is not None:
+        parts.append(_blocked(waiters.join(new_statements.select("stmt_id"), "stmt_id", "left_semi"), writers))
+    if new_transactions is not None:
+        touched = new_transactions.select(F.col("txn_id").alias("h_txn"))
+        parts.append(_blocked(waiters, writers.join(touched, "h_txn", "left_semi")))
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    return found.dropDuplicates(["stmt_id", "blocker_txn"])
 
 
 def blocked_inserts(log: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Blocked reads detected continuously from the statement log.
 
 New log rows are appended, once, to a store partitioned by date.  After
-each batch the blocked-read rules run over the store and a finding is
-emitted only when later rows cannot undo it: its blocker has finished.
+each batch the blocked-read rules run over the store for the reads and
+transactions the batch touched, and a finding is emitted only when later
+rows cannot undo it: its blocker has finished.
 Findings whose blocker is still open (only a timed-out read can wait on
 one) are emitted by the final pass, once the input is known to be
 complete, because a late finish row could still place the finish before
@@ -39,11 +40,23 @@ def append_rows(batch: DataFrame, store: str) -> None:
     ).parquet(store)
 
 
-def emit(spark: SparkSession, store: str, sink: str, final: bool) -> None:
+def emit(
+    spark: SparkSession, store: str, sink: str, final: bool, batch: DataFrame | None = None
+) -> None:
+    """Append the findings not emitted yet.
+
+    Outside the final pass only findings touched by ``batch`` are computed,
+    and only those whose blocker has finished.
+    """
     if not exists(spark, store):
         return
     log = spark.read.schema(_store_schema()).parquet(store).drop("log_date")
-    found = blocked_reads(log)
+    if batch is None:
+        found = blocked_reads(log)
+    else:
+        new_statements = batch.where(F.col("op") == "READ").select("stmt_id").distinct()
+        new_transactions = batch.where(F.col("op") != "READ").select("txn_id").distinct()
+        found = blocked_reads(log, new_statements, new_transactions)
     if not final:
         done = finishes(log).select(F.col("txn_id").alias("blocker_txn"))
         found = found.join(done, "blocker_txn", "left_semi")
@@ -60,8 +73,10 @@ def run(
     d = stream_dirs(root, "store", "findings")
 
     def on_batch(df: DataFrame, _: int) -> None:
+        df.persist()
         append_rows(df, d["store"])
-        emit(spark, d["store"], d["findings"], final=False)
+        emit(spark, d["store"], d["findings"], final=False, batch=df)
+        df.unpersist()
 
     run_available(spark, source_dir, pattern, TXN_LOG, on_batch, d["checkpoint"], max_files_per_trigger)
     if final:

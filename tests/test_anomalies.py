@@ -41,3 +41,24 @@ def test_copies_do_not_change_findings(spark, odd):
         ops.blocked_inserts,
     ):
         assert rows(job(doubled).toPandas()) == rows(job(clean).toPandas())
+
+
+def test_incremental_blocked_reads_find_what_a_full_run_adds(spark, odd):
+    from quarry.operators import anomalies as ops
+    from quarry.sources.tables import read_table
+    from tests.oracle import rows
+    from pyspark.sql import functions as F
+
+    log = read_table(spark, odd, "txn_log")
+    cut = log.agg(F.percentile_approx("stmt_id", 0.6)).first()[0]
+    old, new = log.where(F.col("stmt_id") <= cut), log.where(F.col("stmt_id") > cut)
+    before = ops.blocked_reads(old)
+    after = ops.blocked_reads(log)
+    added = ops.blocked_reads(
+        log,
+        new.where(F.col("op") == "READ").select("stmt_id").distinct(),
+        new.where(F.col("op") != "READ").select("txn_id").distinct(),
+    )
+    keys = ["stmt_id", "blocker_txn"]
+    fresh = after.join(before.select(*keys), keys, "left_anti")
+    assert rows(fresh.toPandas()) == rows(added.join(before.select(*keys), keys, "left_anti").toPandas())
