@@ -100,7 +100,7 @@ def isolation_anomaly_report(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(report, out)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- SQL statements of the same results ------------------------------------------
 
 _BASE_CTES = """
 l AS (SELECT DISTINCT * FROM txn_log),

@@ -40,7 +40,7 @@ def _moment(spark, data_dir, at):
     return log_midpoint(read_table(spark, data_dir, "txn_log"), "start_ts", "end_ts")
 
 
-# Reference SQL pieces.
+# Pieces of the SQL statements that state the same results.
 _LOG = "l AS (SELECT DISTINCT * FROM txn_log)"
 _MID = """mid AS (SELECT make_timestamp(epoch_us(min(start_ts))
               + (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) // 2) AS t FROM txn_log)"""

@@ -26,7 +26,7 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
-# SQL pieces shared by the reference statements below.
+# Pieces shared by the SQL statements below that state the same results.
 _CALLS = "(SELECT DISTINCT * FROM call_log)"
 _MASK = "regexp_replace({t}, '(?:''[^'']*'')+', '?', 'g')"
 _TEMPLATE = (

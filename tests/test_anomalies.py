@@ -1,7 +1,7 @@
 import pytest
 
 from quarry.plans import anomalies as A
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 CASES = [
     (A.dirty_reads, A.DIRTY_READS_SQL),
@@ -27,7 +27,7 @@ def test_copies_do_not_change_findings(spark, odd):
     from quarry.operators import anomalies as ops
     from quarry.operators.history import distinct_log
     from quarry.sources.tables import read_table
-    from tests.oracle import rows
+    from tests.sqlcheck import rows
 
     raw = read_table(spark, odd, "txn_log")
     doubled = raw.unionByName(raw)
@@ -46,7 +46,7 @@ def test_copies_do_not_change_findings(spark, odd):
 def test_incremental_blocked_reads_find_what_a_full_run_adds(spark, odd):
     from quarry.operators import anomalies as ops
     from quarry.sources.tables import read_table
-    from tests.oracle import rows
+    from tests.sqlcheck import rows
     from pyspark.sql import functions as F
 
     log = read_table(spark, odd, "txn_log")

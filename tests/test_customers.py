@@ -1,7 +1,7 @@
 import pytest
 
 from quarry.plans import customers as C
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 CASES = [
     (C.company_frequency, C.COMPANY_FREQUENCY_SQL),

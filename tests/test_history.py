@@ -1,7 +1,7 @@
 import pytest
 
 from quarry.plans import history as H
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 CASES = [
     (H.txn_summary, H.TXN_SUMMARY_SQL),
@@ -30,7 +30,7 @@ def test_copies_do_not_change_states_or_versions(spark, odd):
     from quarry.operators import history as ops
     from quarry.plans.params import log_midpoint
     from quarry.sources.tables import read_table
-    from tests.oracle import rows
+    from tests.sqlcheck import rows
 
     raw = read_table(spark, odd, "txn_log")
     doubled = raw.unionByName(raw)

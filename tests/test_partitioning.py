@@ -7,7 +7,7 @@ from quarry.operators import history as H
 from quarry.operators import pool as P
 from quarry.operators import querylog as Q
 from quarry.sources.tables import read_table
-from tests.oracle import rows
+from tests.sqlcheck import rows
 
 
 @pytest.mark.parametrize("parts", [1, 13])

@@ -1,7 +1,7 @@
 import pytest
 
 from quarry.plans import plancache as P
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 CASES = [
     (P.adhoc_plan_count, P.ADHOC_PLAN_COUNT_SQL),

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import querylog as L
-from tests.oracle import assert_matches, duckdb_frame
+from tests.sqlcheck import assert_matches, duckdb_frame
 
 CASES = [
     (L.query_fingerprints, L.QUERY_FINGERPRINTS_SQL),

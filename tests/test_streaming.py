@@ -5,7 +5,7 @@ import pytest
 
 from quarry.plans import anomalies, pool, querylog
 from quarry.streaming import blocking, injection_alerts, plan_bloat, pool_leaks
-from tests.oracle import assert_matches, rows
+from tests.sqlcheck import assert_matches, rows
 
 CASES = [
     (injection_alerts.injection_alerts_stream, querylog.INJECTION_SCAN_SQL),

@@ -36,7 +36,7 @@ def test_interval_join_matches_brute_force(spark):
     assert set(pairs) == want
 
 
-def _window_reference(rows, include_current, backward):
+def _window_brute_force(rows, include_current, backward):
     """Brute force: last non-null value per key up to (or from) each row."""
     out = {}
     by_key = {}
@@ -73,7 +73,7 @@ def test_carry_matches_window(spark, include_current, backward):
     df = spark.createDataFrame(rows, "k string, id int, at timestamp_ntz, v int")
     got = carry(df, ["k"], "at", ["at", "id"], F.col("v"), "out", include_current, backward, bucket_seconds=600)
     result = {r.id: r.out for r in got.collect()}
-    assert result == _window_reference(rows, include_current, backward)
+    assert result == _window_brute_force(rows, include_current, backward)
 
 
 def test_rank_within_matches_row_number(spark):

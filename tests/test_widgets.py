@@ -7,7 +7,7 @@ from quarry.operators import tables as T
 from quarry.plans import widgets as W
 from quarry.sources import catalog
 from quarry.sources.schemas import WIDGETS
-from tests.oracle import assert_matches
+from tests.sqlcheck import assert_matches
 
 CASES = [
     (W.widget_scan, W.WIDGET_SCAN_SQL),
