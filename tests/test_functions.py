@@ -145,3 +145,11 @@ def test_relational_operators(people):
     assert ordered == [("Acme", 3), ("", 1), ("acme ", 1)]
     ext = {(r.side, r.rank): r.company_name for r in key_extremes(counts, "company_name", "n", 2).collect()}
     assert ext == {("frequent", 1): "Acme", ("frequent", 2): "", ("rare", 1): "", ("rare", 2): "acme "}
+
+
+def test_cli_lists_every_job():
+    from quarry.cli import jobs
+
+    names = set(jobs())
+    assert {"injection_scan", "blocked_reads", "pool_leak_stream", "call_log_ingest", "company_frequency"} <= names
+    assert len(names) >= 76
