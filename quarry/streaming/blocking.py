@@ -73,10 +73,8 @@ def run(
     d = stream_dirs(root, "store", "findings")
 
     def on_batch(df: DataFrame, _: int) -> None:
-        df.persist()
         append_rows(df, d["store"])
         emit(spark, d["store"], d["findings"], final=False, batch=df)
-        df.unpersist()
 
     run_available(spark, source_dir, pattern, TXN_LOG, on_batch, d["checkpoint"], max_files_per_trigger)
     if final:
