@@ -11,9 +11,11 @@ file sink whose checkpoint makes the output exactly-once across restarts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -74,6 +76,9 @@ def run(
     default_level: int = READ_COMMITTED, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     d = stream_dirs(root, "leaks")
+    # The state function runs in Python workers; ship this module's code with
+    # it so that workers need only pandas, not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     reader = spark.readStream.schema(LEASES).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
