@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.timeline import carry, rank_within, seconds_between
+from quarry.operators.timeline import carry, moment, rank_within, seconds_between
 
 FINISH_OPS = ("COMMIT", "ROLLBACK")
 WRITE_OPS = ("INSERT", "UPDATE")
@@ -120,15 +120,15 @@ def _latest(base: DataFrame, writes: DataFrame, order: list[str]) -> DataFrame:
 
 def committed_as_of(widgets: DataFrame, log: DataFrame, at) -> DataFrame:
     """Every row as a read-committed-snapshot reader sees it at ``at``."""
-    visible = committed_writes(log).where(F.col("commit_ts") <= F.lit(at))
+    visible = committed_writes(log).where(F.col("commit_ts") <= moment(at))
     return _latest(base_rows(widgets), visible, ["commit_ts", "end_ts", "stmt_id"])
 
 
 def uncommitted_as_of(widgets: DataFrame, log: DataFrame, at) -> DataFrame:
     """Every row as a no-lock reader sees it at ``at``: the latest write not rolled back by then."""
     rollbacks = finishes(log).where(F.col("rollback_ts").isNotNull()).select("txn_id", "rollback_ts")
-    writes = log.where(is_write() & (F.col("end_ts") <= F.lit(at))).join(rollbacks, "txn_id", "left")
-    counting = writes.where(F.col("rollback_ts").isNull() | (F.col("rollback_ts") > F.lit(at)))
+    writes = log.where(is_write() & (F.col("end_ts") <= moment(at))).join(rollbacks, "txn_id", "left")
+    counting = writes.where(F.col("rollback_ts").isNull() | (F.col("rollback_ts") > moment(at)))
     return _latest(base_rows(widgets), counting, ["end_ts", "stmt_id"])
 
 
@@ -277,7 +277,7 @@ def insert_committed(widgets: DataFrame, log: DataFrame) -> DataFrame:
 
 def open_transactions_at(log: DataFrame, at) -> DataFrame:
     """Transactions open at ``at``: begun by then and not finished by then."""
-    t = F.lit(at)
+    t = moment(at)
     per_txn = log.groupBy("txn_id").agg(
         F.min("level").alias("level"),
         F.min("start_ts").alias("begin_ts"),

@@ -14,6 +14,7 @@ condition.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,25 @@ TICK_US = 1_000_000
 LEVELS = 20
 
 
+def moment(at) -> Column:
+    """A TIMESTAMP_NTZ value for ``at``: a Column, a datetime or its text.
+
+    A Python datetime literal would become a zoned TIMESTAMP read in the
+    session time zone; spelling it out as text keeps the wall-clock value
+    whatever the session zone is.
+    """
+    if isinstance(at, Column):
+        return at
+    if isinstance(at, dt.datetime):
+        at = at.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(str(at)).cast("timestamp_ntz")
+
+
+def hour_of(ts: Column) -> Column:
+    """The start of the hour holding ``ts``, computed without any time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, fractions kept (microsecond exact)."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)

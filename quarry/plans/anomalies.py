@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import anomalies as A
+from quarry.operators.timeline import hour_of
 from quarry.plans.history import widgets
 from quarry.sources.tables import fresh_dir, read_table, write_table
 
@@ -259,7 +260,7 @@ def lock_wait_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(A.blocked_inserts(log).select("stmt_id", "table_name", "wait_s", F.lit("insert").alias("kind")))
         .join(starts, "stmt_id")
     )
-    return waits.groupBy("table_name", F.date_trunc("hour", "start_ts").alias("hour")).agg(
+    return waits.groupBy("table_name", hour_of(F.col("start_ts")).alias("hour")).agg(
         F.count(F.when(F.col("kind") == "read", 1)).alias("blocked_reads"),
         F.count(F.when(F.col("kind") == "insert", 1)).alias("blocked_inserts"),
         F.sum("wait_s").alias("total_wait_s"),
