@@ -186,3 +186,14 @@ def test_as_of_views_agree_when_nothing_is_open(widgets, log):
     c = _state(H.committed_as_of(widgets, log, at))
     u = _state(H.uncommitted_as_of(widgets, log, at))
     assert c == u
+
+
+def test_moments_do_not_depend_on_session_zone(spark, widgets, log):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _state(H.committed_as_of(widgets, log, t(105))) == {1: 99, 2: 10, 3: 45, 4: 1, 5: 200}
+        assert _state(H.uncommitted_as_of(widgets, log, t(35))) == {1: 100, 2: 999, 3: 45, 4: 1}
+        assert {r.txn_id for r in H.open_transactions_at(log, t(152)).collect()} == {15}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
