@@ -263,7 +263,7 @@ def lock_wait_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return waits.groupBy("table_name", hour_of(F.col("start_ts")).alias("hour")).agg(
         F.count(F.when(F.col("kind") == "read", 1)).alias("blocked_reads"),
         F.count(F.when(F.col("kind") == "insert", 1)).alias("blocked_inserts"),
-        F.sum("wait_s").alias("total_wait_s"),
+        (F.sum(F.round(F.col("wait_s") * F.lit(1_000_000.0)).cast("long")) / F.lit(1_000_000.0)).alias("total_wait_s"),
         F.max("wait_s").alias("max_wait_s"),
     )
 
@@ -277,6 +277,6 @@ s AS (SELECT stmt_id, min(start_ts) AS start_ts FROM txn_log GROUP BY 1)
 SELECT w.table_name, date_trunc('hour', s.start_ts) AS hour,
        count(*) FILTER (WHERE kind = 'read') AS blocked_reads,
        count(*) FILTER (WHERE kind = 'insert') AS blocked_inserts,
-       sum(wait_s) AS total_wait_s, max(wait_s) AS max_wait_s
+       sum(CAST(round(wait_s * 1000000) AS BIGINT)) / 1e6 AS total_wait_s, max(wait_s) AS max_wait_s
 FROM w JOIN s ON s.stmt_id = w.stmt_id GROUP BY 1, 2
 """

@@ -90,16 +90,23 @@ def outcome_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("level", "outcome")
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.avg("duration_s").alias("avg_duration_s"),
+            # Durations are whole microseconds: summing them as integers
+            # makes the mean independent of summation order.
+            (F.sum(_micros("duration_s")) / F.count("duration_s") / F.lit(1_000_000.0)).alias("avg_duration_s"),
             F.max("duration_s").alias("max_duration_s"),
             F.sum("rows_written").cast("long").alias("rows_written"),
         )
     )
 
 
+def _micros(seconds: str):
+    return F.round(F.col(seconds) * F.lit(1_000_000.0)).cast("long")
+
+
 OUTCOME_BY_LEVEL_SQL = f"""
 WITH {_LOG}, {_TXNS}
-SELECT level, outcome, count(*) AS transactions, avg(duration_s) AS avg_duration_s,
+SELECT level, outcome, count(*) AS transactions,
+       sum(CAST(round(duration_s * 1000000) AS BIGINT)) / count(duration_s) / 1e6 AS avg_duration_s,
        max(duration_s) AS max_duration_s, CAST(sum(rows_written) AS BIGINT) AS rows_written
 FROM ts GROUP BY level, outcome
 """
