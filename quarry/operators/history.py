@@ -56,8 +56,10 @@ def transactions(log: DataFrame) -> DataFrame:
 
     Statements are counted in two aggregation steps, first per statement and
     then per transaction, instead of a distinct count that would re-expand
-    the rows.
+    the rows.  Copies are dropped on just the columns read here, so the
+    scan and the shuffle skip names, predicates and table names.
     """
+    log = log.select("txn_id", "stmt_id", "level", "op", "start_ts", "end_ts", "row_key").dropDuplicates()
     per_stmt = log.groupBy("txn_id", "stmt_id").agg(
         F.min("level").alias("level"),
         F.min("start_ts").alias("start_ts"),
@@ -277,6 +279,7 @@ def insert_committed(widgets: DataFrame, log: DataFrame) -> DataFrame:
 
 def open_transactions_at(log: DataFrame, at) -> DataFrame:
     """Transactions open at ``at``: begun by then and not finished by then."""
+    log = log.select("txn_id", "stmt_id", "level", "op", "start_ts", "end_ts", "row_key").dropDuplicates()
     t = moment(at)
     per_txn = log.groupBy("txn_id").agg(
         F.min("level").alias("level"),
@@ -292,7 +295,11 @@ def open_transactions_at(log: DataFrame, at) -> DataFrame:
 
 def table_hotness(log: DataFrame, total_statements: int) -> DataFrame:
     """Per table: statements, transactions, rows read and written, rows touched, share of statements."""
-    t = log.where(F.col("table_name").isNotNull())
+    t = (
+        log.where(F.col("table_name").isNotNull())
+        .select("table_name", "stmt_id", "txn_id", "op", "row_key")
+        .dropDuplicates()
+    )
     return t.groupBy("table_name").agg(
         F.countDistinct("stmt_id").alias("statements"),
         F.countDistinct("txn_id").alias("transactions"),

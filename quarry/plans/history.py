@@ -16,16 +16,12 @@ from quarry.sources.tables import fresh_dir, read_table, write_table
 
 
 def txn_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement log with rows exported twice counted once (for counting jobs)."""
-    return H.distinct_log(read_table(spark, data_dir, "txn_log"))
+    """The statement log as exported, copies included.
 
-
-def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement log as exported.
-
-    Jobs that keep only the latest version of a row, or that deduplicate
-    the rows they emit, give the same answer with or without copies, so
-    they skip the shuffle of the whole log that removing copies costs.
+    Every operator here copes with rows exported twice: those that keep the
+    latest version or take minima ignore them, and those that count drop
+    them on just the columns they read, which keeps the scan and shuffle
+    narrow.
     """
     return read_table(spark, data_dir, "txn_log")
 
@@ -132,7 +128,7 @@ FROM t WHERE begin_ts <= (SELECT t FROM mid) AND (finish_ts IS NULL OR finish_ts
 def table_write_hotness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables ranked by the logged work that touches them."""
     log = txn_log(spark, data_dir)
-    total = log.where(F.col("table_name").isNotNull()).agg(F.countDistinct("stmt_id")).first()[0]
+    total = log.where(F.col("table_name").isNotNull()).agg(F.countDistinct("stmt_id")).first()[0] or 0
     return H.table_hotness(log, max(total, 1)).orderBy(F.col("statements").desc(), "table_name")
 
 
@@ -152,7 +148,7 @@ FROM x GROUP BY table_name
 
 def committed_as_of(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
     """Every widget row as a read-committed-snapshot reader sees it at a moment."""
-    return H.committed_as_of(widgets(spark, data_dir), raw_log(spark, data_dir), _moment(spark, data_dir, at))
+    return H.committed_as_of(widgets(spark, data_dir), txn_log(spark, data_dir), _moment(spark, data_dir, at))
 
 
 _BASE = "b AS (SELECT table_name, widget_id AS row_key, widget_name AS name, quantity, last_updated FROM widgets)"
@@ -179,7 +175,7 @@ vis AS (SELECT * FROM cw WHERE commit_ts <= (SELECT t FROM mid)),
 
 def uncommitted_as_of(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
     """Every widget row as a no-lock reader sees it at a moment."""
-    return H.uncommitted_as_of(widgets(spark, data_dir), raw_log(spark, data_dir), _moment(spark, data_dir, at))
+    return H.uncommitted_as_of(widgets(spark, data_dir), txn_log(spark, data_dir), _moment(spark, data_dir, at))
 
 
 UNCOMMITTED_AS_OF_SQL = f"""
@@ -194,12 +190,12 @@ cnt AS (SELECT l.* FROM l LEFT JOIN rb ON rb.txn_id = l.txn_id
 
 def version_at_read_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row a read returned beside the committed version at the statement's start."""
-    return H.version_at_read(widgets(spark, data_dir), raw_log(spark, data_dir), "statement")
+    return H.version_at_read(widgets(spark, data_dir), txn_log(spark, data_dir), "statement")
 
 
 def version_at_read_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row a read returned beside the committed version at its transaction's start."""
-    return H.version_at_read(widgets(spark, data_dir), raw_log(spark, data_dir), "transaction")
+    return H.version_at_read(widgets(spark, data_dir), txn_log(spark, data_dir), "transaction")
 
 
 def _version_at_read_sql(anchor: str) -> str:
@@ -232,7 +228,7 @@ VERSION_AT_READ_TRANSACTION_SQL = _version_at_read_sql("beg.begin_ts")
 
 def widget_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the committed version history of every widget row; return it as written."""
-    history = H.version_history(widgets(spark, data_dir), raw_log(spark, data_dir))
+    history = H.version_history(widgets(spark, data_dir), txn_log(spark, data_dir))
     out = output_dir or fresh_dir(spark, "widget_version_history")
     return write_table(history, out)
 
@@ -254,7 +250,7 @@ FROM u WINDOW w AS (PARTITION BY table_name, row_key ORDER BY kind, valid_from,
 
 def widgets_replay_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every widget table as it stands when the log ends; the source is untouched."""
-    merged = H.replay_merge(widgets(spark, data_dir), raw_log(spark, data_dir))
+    merged = H.replay_merge(widgets(spark, data_dir), txn_log(spark, data_dir))
     out = output_dir or fresh_dir(spark, "widgets_replay_merge")
     return write_table(merged, out)
 
@@ -283,7 +279,7 @@ def widgets_insert_committed(spark: SparkSession, data_dir: str, output_dir: str
     w = widgets(spark, data_dir)
     out = output_dir or fresh_dir(spark, "widgets_insert_committed")
     write_table(w, out)
-    H.insert_committed(w, raw_log(spark, data_dir)).write.mode("append").parquet(out)
+    H.insert_committed(w, txn_log(spark, data_dir)).write.mode("append").parquet(out)
     return spark.read.schema(w.schema).parquet(out)
 
 

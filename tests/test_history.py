@@ -46,3 +46,16 @@ def test_copies_do_not_change_states_or_versions(spark, odd):
         lambda log: ops.insert_committed(w, log),
     ):
         assert rows(job(doubled).toPandas()) == rows(job(clean).toPandas())
+
+
+def test_copies_do_not_change_counts(spark, odd):
+    from quarry.operators import history as ops
+    from quarry.plans.params import log_midpoint
+    from quarry.sources.tables import read_table
+    from tests.sqlcheck import rows
+
+    raw = read_table(spark, odd, "txn_log")
+    doubled = raw.unionByName(raw)
+    at = log_midpoint(raw, "start_ts", "end_ts")
+    for job in (ops.transactions, lambda log: ops.open_transactions_at(log, at), lambda log: ops.table_hotness(log, 1)):
+        assert rows(job(doubled).toPandas()) == rows(job(raw).toPandas())

@@ -62,3 +62,13 @@ def test_injection_payload_is_only_a_value(spark, sf0001):
     table = customers.customers(spark, sf0001)
     assert lookups.lookup_by_company(table, None).count() == 0
     assert lookups.lookup_by_email(table, None, ignore_case=True).count() == 0
+
+
+def test_counting_jobs_read_only_their_columns(spark, sf0001):
+    from quarry.plans import history
+
+    for job in (history.txn_summary, history.outcome_by_level, history.table_write_hotness):
+        plan = _plan(job(spark, sf0001))
+        scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+        fields = [f for line in scans for f in line.split("ReadSchema: struct<")[1].rstrip(">").split(",")]
+        assert fields and not {"name:string", "predicate:string"} & set(fields), job.__name__
