@@ -247,3 +247,23 @@ def rendered_statements(calls: DataFrame, procs=(EMAIL_PROC, SAFE_EMAIL_PROC)) -
             "rendered"
         ),
     )
+
+
+def injection_attempts(calls: DataFrame, customers: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Calls whose argument would inject if it were concatenated, bound or not.
+
+    The argument is rendered into the concatenating email statement and
+    scanned like a logged statement.  ``leaked`` tells whether the call
+    also returned more rows than its argument matches, i.e. whether the
+    attempt worked; against a procedure that binds its argument it never
+    does.
+    """
+    flags = audit_flags(calls, customers, procedures)
+    rendered = render_statement(F.lit(EMAIL_STATEMENT_PREFIX), F.col("param_value"), F.lit(EMAIL_STATEMENT_SUFFIX))
+    scanned = flags.where(F.col("proc_name").isNotNull()).select(
+        "call_id", "ts", "proc_name", "param_value",
+        has_tautology(rendered).alias("has_tautology"),
+        has_comment(rendered).alias("has_comment"),
+        F.col("overfetch").alias("leaked"),
+    )
+    return scanned.where(F.col("has_tautology") | F.col("has_comment"))

@@ -335,3 +335,27 @@ SELECT cache_epoch, count(*) AS calls, any_value(first_param) AS first_param, an
        max(n) AS max_n, min(n) AS min_n
 FROM r GROUP BY cache_epoch
 """
+
+
+def injection_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedure calls whose argument carries an injection payload, and whether it leaked rows."""
+    return Q.injection_attempts(*_inputs(spark, data_dir))
+
+
+_RENDERED = (
+    "'SELECT CustomerID, FirstName, LastName, EmailAddress FROM Sales.Customer WHERE EmailAddress = ''' "
+    "|| param_value || ''''"
+)
+
+INJECTION_ATTEMPTS_SQL = f"""
+WITH ovf AS ({OVERFETCH_AUDIT_SQL}),
+m AS (SELECT *, {_MASK.format(t=_RENDERED)} AS masked FROM {_CALLS} WHERE proc_name IS NOT NULL),
+f AS (SELECT call_id, ts, proc_name, param_value,
+             coalesce(regexp_matches(masked, {_TAUT})
+               AND regexp_replace(regexp_extract(masked, {_TAUT}, 1), '^0+', '')
+                 = regexp_replace(regexp_extract(masked, {_TAUT}, 2), '^0+', ''), false) AS has_tautology,
+             coalesce(contains(masked, '--'), false) AS has_comment
+      FROM m)
+SELECT f.*, ovf.call_id IS NOT NULL AS leaked FROM f LEFT JOIN ovf ON ovf.call_id = f.call_id
+WHERE has_tautology OR has_comment
+"""

@@ -17,6 +17,7 @@ CASES = [
     (L.rendered_email_statements, L.RENDERED_EMAIL_STATEMENTS_SQL),
     (L.approx_frequent_params, L.APPROX_FREQUENT_PARAMS_SQL),
     (L.sniffing_by_epoch, L.SNIFFING_BY_EPOCH_SQL),
+    (L.injection_attempts, L.INJECTION_ATTEMPTS_SQL),
 ]
 
 
