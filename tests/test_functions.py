@@ -153,3 +153,13 @@ def test_cli_lists_every_job():
     names = set(jobs())
     assert {"injection_scan", "blocked_reads", "pool_leak_stream", "call_log_ingest", "company_frequency"} <= names
     assert len(names) >= 76
+
+
+def test_cli_runs_a_job(spark, sf0001, capsys, tmp_path):
+    from quarry.cli import main
+
+    main(["run", "company_frequency", sf0001, "--show", "3"])
+    assert "number_of_customers" in capsys.readouterr().out
+    out = str(tmp_path / "freq")
+    main(["run", "session_levels_decoded", sf0001, "--output", out])
+    assert spark.read.parquet(out).count() > 0
