@@ -33,11 +33,14 @@ def _store_schema() -> StructType:
     return StructType(TXN_LOG.fields + [StructField("log_date", DateType())])
 
 
-def append_rows(batch: DataFrame, store: str) -> None:
+def append_rows(batch: DataFrame, store: str) -> bool:
+    """Append the batch's rows not stored yet; return whether the store held rows before."""
+    had_rows = exists(batch.sparkSession, store)
     rows = batch.dropDuplicates().withColumn("log_date", F.to_date("end_ts"))
     not_yet_written(rows, store, [f.name for f in TXN_LOG.fields], "log_date").write.mode("append").partitionBy(
         "log_date"
     ).parquet(store)
+    return had_rows
 
 
 def emit(
@@ -73,8 +76,9 @@ def run(
     d = stream_dirs(root, "store", "findings")
 
     def on_batch(df: DataFrame, _: int) -> None:
-        append_rows(df, d["store"])
-        emit(spark, d["store"], d["findings"], final=False, batch=df)
+        had_rows = append_rows(df, d["store"])
+        # Into an empty store everything is new: restricting to the batch would only repeat work.
+        emit(spark, d["store"], d["findings"], final=False, batch=df if had_rows else None)
 
     run_available(spark, source_dir, pattern, TXN_LOG, on_batch, d["checkpoint"], max_files_per_trigger)
     if final:
