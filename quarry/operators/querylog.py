@@ -125,12 +125,13 @@ def with_matches(calls: DataFrame, lookup_column, counts: DataFrame) -> DataFram
 def procedure_lookup(calls: DataFrame, procedures: DataFrame) -> DataFrame:
     """Add ``proc_lookup``, the lookup column of each call's procedure.
 
-    The procedure catalog is a handful of rows by nature, so it is broadcast.
+    The catalog is normally a handful of rows; adaptive execution measures
+    it and broadcasts it when it is small, and shuffles both sides when not.
     """
     proc = procedures.select(
         F.col("proc_name").alias("_proc"), F.col("lookup_column").alias("proc_lookup")
-    )
-    return calls.join(F.broadcast(proc), calls["proc_name"] == proc["_proc"], "left").drop("_proc")
+    ).dropDuplicates(["_proc"])
+    return calls.join(proc, calls["proc_name"] == proc["_proc"], "left").drop("_proc")
 
 
 def overfetch(calls_n: DataFrame) -> DataFrame:
