@@ -119,7 +119,7 @@ def phantom_reads(log: DataFrame) -> DataFrame:
     return kept.select("txn_id", "table_name", "predicate", "first_stmt", "second_stmt", "row_key")
 
 
-def _statements(log: DataFrame, op: str) -> DataFrame:
+def statements_of(log: DataFrame, op: str) -> DataFrame:
     """One row per statement of kind ``op``: its transaction, table, times and status."""
     return log.where(F.col("op") == op).groupBy("stmt_id").agg(
         F.min("txn_id").alias("txn_id"), F.min("table_name").alias("table_name"),
@@ -128,7 +128,7 @@ def _statements(log: DataFrame, op: str) -> DataFrame:
     )
 
 
-def _blocked(waiters: DataFrame, holders: DataFrame) -> DataFrame:
+def blocked_pairs(waiters: DataFrame, holders: DataFrame) -> DataFrame:
     """Statements that waited on a holder transaction of the same table.
 
     ``holders`` has one row per (holder, table) with ``h_from``, the end of
@@ -185,15 +185,15 @@ def blocked_reads(
         .agg(F.min("end_ts").alias("h_from"))
         .join(_holder_finish(log), "h_txn", "left")
     )
-    waiters = _statements(log, "READ")
+    waiters = statements_of(log, "READ")
     if new_statements is None and new_transactions is None:
-        return _blocked(waiters, writers)
+        return blocked_pairs(waiters, writers)
     parts = []
     if new_statements is not None:
-        parts.append(_blocked(waiters.join(new_statements.select("stmt_id"), "stmt_id", "left_semi"), writers))
+        parts.append(blocked_pairs(waiters.join(new_statements.select("stmt_id"), "stmt_id", "left_semi"), writers))
     if new_transactions is not None:
         touched = new_transactions.select(F.col("txn_id").alias("h_txn"))
-        parts.append(_blocked(waiters, writers.join(touched, "h_txn", "left_semi")))
+        parts.append(blocked_pairs(waiters, writers.join(touched, "h_txn", "left_semi")))
     found = parts[0]
     for p in parts[1:]:
         found = found.unionByName(p)
@@ -214,12 +214,12 @@ def blocked_inserts(log: DataFrame) -> DataFrame:
         .agg(F.min("end_ts").alias("h_from"))
         .join(_holder_finish(log), "h_txn", "left")
     )
-    pairs = _blocked(_statements(log, "INSERT"), holders)
+    pairs = blocked_pairs(statements_of(log, "INSERT"), holders)
     predicates = serial.groupBy(F.col("txn_id").alias("blocker_txn"), "table_name", "predicate").agg(
         F.min("end_ts").alias("p_end")
     )
     names = log.where(F.col("op") == "INSERT").select("stmt_id", "name").distinct()
-    starts = _statements(log, "INSERT").select("stmt_id", "s_start")
+    starts = statements_of(log, "INSERT").select("stmt_id", "s_start")
     matched = (
         pairs.select("stmt_id", "blocker_txn", "table_name")
         .join(starts, "stmt_id")

@@ -1,9 +1,11 @@
 """Blocked reads detected continuously from the statement log.
 
-New log rows are appended, once, to a store partitioned by date.  After
-each batch the blocked-read rules run over the store for the reads and
-transactions the batch touched, and a finding is emitted only when later
-rows cannot undo it: its blocker has finished.
+New log rows are appended, once, to a store partitioned by date, and each
+transaction's first write per table and its finish to a compact store of
+holder events.  After each batch the blocked-read rules run for the reads
+and transactions the batch touched, reading only the date partitions they
+can involve, and a finding is emitted only when later rows cannot undo it:
+its blocker has finished.
 Findings whose blocker is still open (only a timed-out read can wait on
 one) are emitted by the final pass, once the input is known to be
 complete, because a late finish row could still place the finish before
@@ -17,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from quarry.operators.anomalies import blocked_reads
+from quarry.operators.anomalies import blocked_pairs, blocked_reads, statements_of
 from quarry.operators.history import finishes
+from quarry.operators.timeline import moment
 from quarry.sources.ingest import not_yet_written
 from quarry.sources.schemas import TXN_LOG
 from quarry.sources.tables import fresh_dir
@@ -43,26 +46,60 @@ def append_rows(batch: DataFrame, store: str) -> bool:
     return had_rows
 
 
+HOLDER_EVENTS = "h_txn bigint, table_name string, h_from timestamp_ntz, h_finish timestamp_ntz"
+
+
+def append_holder_events(batch: DataFrame, holders: str) -> None:
+    """Record, per transaction, its first write on each table and its finish.
+
+    Both are minima, so appending a batch's own minima (copies included, or
+    a replayed batch) never changes what the events add up to.
+    """
+    writes = (
+        batch.where(F.col("op").isin("INSERT", "UPDATE") & F.col("table_name").isNotNull())
+        .groupBy(F.col("txn_id").alias("h_txn"), "table_name")
+        .agg(F.min("end_ts").alias("h_from"))
+        .withColumn("h_finish", F.lit(None).cast("timestamp_ntz"))
+    )
+    ends = (
+        batch.where(F.col("op").isin("COMMIT", "ROLLBACK"))
+        .groupBy(F.col("txn_id").alias("h_txn"))
+        .agg(F.min("end_ts").alias("h_finish"))
+        .select("h_txn", F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("timestamp_ntz").alias("h_from"), "h_finish")
+    )
+    writes.unionByName(ends).write.mode("append").parquet(holders)
+
+
+def holders_of(spark: SparkSession, holders: str) -> DataFrame:
+    """Writers per (transaction, table) with their first write and finish, from the events."""
+    events = read_or_empty(spark, holders, spark.createDataFrame([], HOLDER_EVENTS).schema)
+    first = events.where(F.col("table_name").isNotNull()).groupBy("h_txn", "table_name").agg(F.min("h_from").alias("h_from"))
+    finish = events.where(F.col("h_finish").isNotNull()).groupBy("h_txn").agg(F.min("h_finish").alias("h_finish"))
+    return first.join(finish, "h_txn", "left")
+
+
 def emit(
-    spark: SparkSession, store: str, sink: str, final: bool, batch: DataFrame | None = None
+    spark: SparkSession, store: str, sink: str, final: bool, batch: DataFrame | None = None, holders: str | None = None
 ) -> None:
     """Append the findings not emitted yet.
 
-    Outside the final pass only findings touched by ``batch`` are computed,
-    and only those whose blocker has finished.
+    The final pass evaluates the whole stored log.  Otherwise only findings
+    touched by ``batch`` are computed, with holders taken from the compact
+    holder events: the batch's new reads, read from their own date
+    partitions, against every holder; and every read from the first write
+    of a touched holder on, against the touched holders.  Only findings
+    whose blocker has finished are emitted before the final pass.
     """
     if not exists(spark, store):
         return
-    log = spark.read.schema(_store_schema()).parquet(store).drop("log_date")
-    if batch is None:
-        found = blocked_reads(log)
+    log = spark.read.schema(_store_schema()).parquet(store)
+    if batch is None or holders is None:
+        found = blocked_reads(log.drop("log_date"))
+        if not final:
+            done = finishes(log.drop("log_date")).select(F.col("txn_id").alias("blocker_txn"))
+            found = found.join(done, "blocker_txn", "left_semi")
     else:
-        new_statements = batch.where(F.col("op") == "READ").select("stmt_id").distinct()
-        new_transactions = batch.where(F.col("op") != "READ").select("txn_id").distinct()
-        found = blocked_reads(log, new_statements, new_transactions)
-    if not final:
-        done = finishes(log).select(F.col("txn_id").alias("blocker_txn"))
-        found = found.join(done, "blocker_txn", "left_semi")
+        found = _touched_findings(log, batch, holders_of(spark, holders))
     found = found.select(*[c.split()[0] for c in FINDING_SCHEMA.split(", ")])
     if exists(spark, sink):
         emitted = spark.read.schema(found.schema).parquet(sink).select("stmt_id", "blocker_txn")
@@ -70,15 +107,36 @@ def emit(
     found.write.mode("append").parquet(sink)
 
 
+def _touched_findings(log: DataFrame, batch: DataFrame, holders: DataFrame) -> DataFrame:
+    reads = batch.where(F.col("op") == "READ")
+    read_dates = [r[0] for r in reads.select(F.to_date("end_ts")).distinct().collect()]
+    new_reads = statements_of(
+        log.where(F.col("log_date").isin(*read_dates)).drop("log_date"), "READ"
+    ).join(reads.select("stmt_id").distinct(), "stmt_id", "left_semi")
+    finished = holders.where(F.col("h_finish").isNotNull())
+    parts = [blocked_pairs(new_reads, finished)]
+    touched = batch.where(F.col("op") != "READ").select(F.col("txn_id").alias("h_txn")).distinct()
+    touched_holders = finished.join(touched, "h_txn", "left_semi")
+    since = touched_holders.agg(F.min("h_from")).first()[0]
+    if since is not None:
+        window = log.where(F.col("log_date") >= F.to_date(moment(since))).drop("log_date")
+        parts.append(blocked_pairs(statements_of(window, "READ"), touched_holders))
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    return found.dropDuplicates(["stmt_id", "blocker_txn"])
+
+
 def run(
     spark: SparkSession, source_dir: str, pattern: str, root: str, final: bool = True, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    d = stream_dirs(root, "store", "findings")
+    d = stream_dirs(root, "store", "holders", "findings")
 
     def on_batch(df: DataFrame, _: int) -> None:
         had_rows = append_rows(df, d["store"])
+        append_holder_events(df, d["holders"])
         # Into an empty store everything is new: restricting to the batch would only repeat work.
-        emit(spark, d["store"], d["findings"], final=False, batch=df if had_rows else None)
+        emit(spark, d["store"], d["findings"], final=False, batch=df if had_rows else None, holders=d["holders"])
 
     run_available(spark, source_dir, pattern, TXN_LOG, on_batch, d["checkpoint"], max_files_per_trigger)
     if final:
