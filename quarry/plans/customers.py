@@ -7,11 +7,12 @@ lookup returns, and which rows break the declared key and lengths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import lookups
 from quarry.operators.relational import group_count, key_extremes, sort_by_count
+from quarry.operators.tables import repeated_keys
 from quarry.plans.params import most_common
 from quarry.sources.tables import fresh_dir, read_table, write_table
 
@@ -244,21 +245,20 @@ def _violation(kind: str, length):
 def customer_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break the primary key or the declared email and company lengths.
 
-    One pass over the table: a window count finds repeated keys, and each
-    row's violations are exploded from an array, so the table is read once.
+    Repeated keys come from an aggregate joined back (see ``repeated_keys``),
+    and each row's violations are exploded from one array.
     """
     df = customers(spark, data_dir)
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
     email_len = F.length("email_address")
     company_len = F.length("company_name")
     violations = F.array(
         F.when(F.col("customer_id").isNull(), _violation("null_key", None)),
-        F.when(F.col("customer_id").isNotNull() & (F.col("_key_rows") > 1), _violation("duplicate_key", None)),
+        F.when(F.col("_key_rows").isNotNull(), _violation("duplicate_key", None)),
         F.when(email_len > EMAIL_MAX, _violation("email_too_long", email_len)),
         F.when(company_len > COMPANY_MAX, _violation("company_too_long", company_len)),
     )
     return (
-        df.withColumn("_key_rows", key_rows)
+        repeated_keys(df, "customer_id")
         .select("customer_id", F.explode(F.filter(violations, lambda v: v.isNotNull())).alias("v"))
         .select("customer_id", F.col("v.violation").alias("violation"), F.col("v.value_length").alias("value_length"))
     )
@@ -281,10 +281,9 @@ def load_customer_directory(df: DataFrame, output_dir: str) -> tuple[DataFrame,
     names with over-length flags.  Returns ``(customers, quarantine)`` as read
     back from ``output_dir``.
     """
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
-    checked = df.withColumn("_key_rows", key_rows).withColumn(
+    checked = repeated_keys(df, "customer_id").withColumn(
         "reason",
-        F.when(F.col("customer_id").isNull(), F.lit("null_key")).when(F.col("_key_rows") > 1, F.lit("duplicate_key")),
+        F.when(F.col("customer_id").isNull(), F.lit("null_key")).when(F.col("_key_rows").isNotNull(), F.lit("duplicate_key")),
     )
     good = checked.where(F.col("reason").isNull()).select(
         F.col("customer_id").alias("CustomerID"),
