@@ -84,3 +84,15 @@ def test_recreate_and_insert_with_default(spark, scratch_dir):
     assert rows[1].last_updated == now and rows[2].quantity is None
     assert rows[3].last_updated is None
     assert got.columns == [f.name for f in WIDGETS.fields]
+
+
+def test_repeated_keys_with_hot_and_null_keys(spark):
+    ts = dt.datetime(2024, 1, 1)
+    rows = [(7, "t", f"hot{i}", i, ts) for i in range(300)] + [(1, "t", "a", 1, ts), (None, "t", "n", 1, ts), (None, "t", "m", 2, ts)]
+    got = T.repeated_keys(_rows(spark, rows), "widget_id").collect()
+    assert len(got) == len(rows)
+    assert {r.widget_id: r._key_rows for r in got if r.widget_id is not None} == {7: 300, 1: None}
+    assert [r._key_rows for r in got if r.widget_id is None] == [None, None]
+    checked = T.check_constraints(_rows(spark, rows), "widget_id", {"widget_name": 100}).collect()
+    kinds = sorted((r.widget_id is None, r.violation) for r in checked)
+    assert kinds.count((False, "duplicate_key")) == 300 and kinds.count((True, "null_key")) == 2
