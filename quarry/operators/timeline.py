@@ -110,8 +110,16 @@ def interval_join(
     return p.join(i, [*keys, "_level", "_s"]).drop("_level", "_s")
 
 
-# Width of the time buckets that split one key's timeline.
+# Width of the time buckets that split one key's timeline; a session can set
+# the Spark conf below to cut busier timelines finer.
 BUCKET_SECONDS = 3600
+BUCKET_CONF = "quarry.timeline.bucketSeconds"
+
+
+def _bucket_width(df: DataFrame, given: int | None) -> int:
+    if given is not None:
+        return given
+    return int(df.sparkSession.conf.get(BUCKET_CONF, str(BUCKET_SECONDS)))
 
 
 def _bucket(ts: Column, seconds: int) -> Column:
@@ -134,7 +142,7 @@ def carry(
     out: str,
     include_current: bool = True,
     backward: bool = False,
-    bucket_seconds: int = BUCKET_SECONDS,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among rows of the same ``keys`` up to each row.
 
@@ -154,7 +162,7 @@ def carry(
     """
     tagged = (
         df.withColumn("_kid", _key(keys))
-        .withColumn("_b", _bucket(F.col(time_col), bucket_seconds))
+        .withColumn("_b", _bucket(F.col(time_col), _bucket_width(df, bucket_seconds)))
         .withColumn("_val", value)
     )
     rank = F.when(F.col("_val").isNotNull(), F.struct(*[F.col(c) for c in order]))
@@ -173,7 +181,7 @@ def carry(
 
 
 def rank_within(
-    df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], out: str, bucket_seconds: int = BUCKET_SECONDS
+    df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], out: str, bucket_seconds: int | None = None
 ) -> DataFrame:
     """Add ``out``: the row's position (1, 2, ...) among rows of the same ``keys`` in ``order``.
 
@@ -181,7 +189,9 @@ def rank_within(
     summed over one row per bucket, and rows are numbered within their
     bucket, so a hot key is not numbered in one task.
     """
-    tagged = df.withColumn("_kid", _key(keys)).withColumn("_b", _bucket(F.col(time_col), bucket_seconds))
+    tagged = df.withColumn("_kid", _key(keys)).withColumn(
+        "_b", _bucket(F.col(time_col), _bucket_width(df, bucket_seconds))
+    )
     counts = tagged.groupBy("_kid", "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_kid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_kid", "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -87,3 +87,15 @@ def test_rank_within_matches_row_number(spark):
         for pos, r in enumerate(ordered, 1):
             want[r[1]] = pos
     assert got == want
+
+
+def test_bucket_width_from_session_conf(spark):
+    rows = [("k", i, _ts(i * 37.0), i % 3 or None) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, id int, at timestamp_ntz, v int")
+    base = {r.id: r.out for r in carry(df, ["k"], "at", ["at", "id"], F.col("v"), "out").collect()}
+    spark.conf.set("quarry.timeline.bucketSeconds", "60")
+    try:
+        fine = {r.id: r.out for r in carry(df, ["k"], "at", ["at", "id"], F.col("v"), "out").collect()}
+    finally:
+        spark.conf.unset("quarry.timeline.bucketSeconds")
+    assert fine == base
