@@ -8,7 +8,6 @@ reach the parquet scan.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,24 +42,18 @@ def values_source(spark: SparkSession, rows, schema) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and for tables without a destination.
 
-    Jobs that must write a table and no explicit destination was given put
-    it under this folder, which a cluster shares among its executors.
+    It is the folder named by ``spark.checkpoint.dir``; where that is unset, a
+    folder inside the session's warehouse, which executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared folder; a private scratch
-        # folder of this process stands in for it.
-        root = tempfile.mkdtemp(prefix="quarry-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
