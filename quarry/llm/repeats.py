@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import text_blocks
+from quarry.llm.rolling import mix, power, rolling_digests
 from quarry.sources.tables import fresh_dir, table_path, write_table
 
 PASSAGE = 100
@@ -29,34 +30,17 @@ PREFIX = 32
 BATCHES = 2
 BLOCK_BYTES = 4 << 20
 
-MULTIPLIER = 0x9E3779B97F4A7C15
 SCHEMA = "kind int, a long, b long, doc long, place long"
 #: Kinds of rows: an entry; a removed stretch (from byte ``a`` up to ``b``); an entry whose suffix begins
 #: several runs; an entry of an array that is only searched.
 ENTRY, STRETCH, OPEN, SEARCHED = 0, 1, 2, 3
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER))
-
-
-def _power(n: int) -> np.uint64:
-    return np.uint64(pow(MULTIPLIER, n, 1 << 64))
-
-
 def _digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rolling digests of the 32 and of the 100 bytes from each position on, by doubling."""
-    by_length = {1: BYTE_VALUES[data]}
-    for n in (1, 2, 4, 8, 16, 32):
-        h = by_length[n]
-        by_length[2 * n] = h[:-n] * _power(n) + h[n:]
+    by_length = rolling_digests(data, 64)
     n = len(data) - PASSAGE + 1
-    passages = by_length[64][:n] * _power(36) + by_length[32][64 : 64 + n] * _power(4) + by_length[4][96 : 96 + n]
+    passages = by_length[64][:n] * power(36) + by_length[32][64 : 64 + n] * power(4) + by_length[4][96 : 96 + n]
     return by_length[PREFIX], passages
 
 
@@ -65,7 +49,7 @@ def _runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < PASSAGE:
         return (np.zeros(0, np.int64),) * 4
     prefixes, passages = _digests(data)
-    lowest = (_mix(prefixes) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(prefixes), dtype=np.uint64)
+    lowest = (mix(prefixes) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(prefixes), dtype=np.uint64)
     for n in (1, 2, 4, 8, 16, 32):
         lowest = np.minimum(lowest[:-n], lowest[n:])
     lowest = np.minimum(lowest[: len(passages)], lowest[PASSAGE - PREFIX + 1 - 64 :][: len(passages)])
@@ -76,7 +60,7 @@ def _runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     begins = np.flatnonzero((np.diff(suffix[at], prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
     first, last = at[begins], at[np.append(begins[1:], len(at)) - 1]
     shape = ((last - first) * 128 + suffix[first] - first).astype(np.uint64)
-    run = _mix(passages[first] ^ _mix(passages[last] + _mix(shape + np.uint64(1))))
+    run = mix(passages[first] ^ mix(passages[last] + mix(shape + np.uint64(1))))
     return prefixes[suffix[first]].view(np.int64), run.view(np.int64), first, last - first
 
 
@@ -234,7 +218,7 @@ def _open_passages(docs: DataFrame, ends: DataFrame) -> DataFrame:
             at = np.repeat((place >> 7) + begins[which] - np.cumsum(more) + more, more) + np.arange(more.sum())
             which = np.repeat(which, more)
             prefixes, passages = _digests(data)
-            second = _mix(prefixes[at] + _mix(prefixes[at + PASSAGE - PREFIX]))
+            second = mix(prefixes[at] + mix(prefixes[at + PASSAGE - PREFIX]))
             yield from _suffix_array(passages[at].view(np.int64), second.view(np.int64), ids[which], (at - begins[which]) * 128)
 
     wanted = ends.groupBy(F.col("doc").alias("open_doc")).agg(F.collect_set("place").alias("places"))
