@@ -19,9 +19,9 @@ from quarry.sources.tables import fresh_dir, table_path, write_table
 SEQUENCE = 2048
 END_ID = 1
 #: Piece lengths are rounded up to multiples of this for the plan, which wastes half of it per piece.
-STEP = 8
+STEP = 16
 #: The linear program ends once it is proven to lie this close to its optimum.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 #: Rows that one task ranks at once.
 RANKED_ROWS = 50_000
 BLOCK_BYTES = 4 << 20
@@ -60,7 +60,7 @@ def cutting_patterns(demand: dict[int, int], room: int) -> list[tuple[int, dict[
     wanted = np.array([demand[s] for s in sizes], dtype=np.int64)
     patterns = np.diag(room // sizes)
     inverse, used = np.diag(1.0 / (room // sizes)), wanted / (room // sizes)
-    bound = 0.0
+    bound = wanted @ sizes / room  # no plan needs fewer sequences than the tokens fill
     while len(sizes):
         prices = inverse.sum(axis=0)
         value, pattern = _best_pattern(sizes, prices, room)
