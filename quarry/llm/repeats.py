@@ -5,9 +5,10 @@ starts inside it: that whose first 32 bytes have the smallest hash. Equal
 passages pick equal suffixes, so a suffix array needs about one suffix in 35
 bytes. Consecutive passages with the same suffix form a run; the run's digest
 covers all its bytes. An entry is ``a`` (digest of the suffix's first bytes),
-``b`` (digest of the run), ``doc`` and ``place`` (first passage's byte, times
-128, plus the number of further passages). Arrays are kept in order of
-``a, b, doc, place``, so equal suffixes lie side by side with the earliest first.
+``b`` (digest of the run), ``doc`` and ``place``: the first passage's byte and,
+in 7 bits each, the number of further passages and the distance to the suffix.
+Arrays are kept in order of ``a, b, doc, place``, so equal suffixes lie side by
+side with the earliest first.
 """
 
 from __future__ import annotations
@@ -44,10 +45,18 @@ def _digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return by_length[PREFIX], passages
 
 
+def _place(first: np.ndarray, more: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    return first << 14 | more << 7 | suffix
+
+
+def _unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 14, place >> 7 & 127, place & 127
+
+
 def _runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``a, b``, first byte and length of each run of passages that share a suffix, within one document each."""
+    """``a, b``, first byte, further passages and distance to the suffix of each run of passages that share a suffix, within one document each."""
     if len(data) < PASSAGE:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     prefixes, passages = _digests(data)
     lowest = (mix(prefixes) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(prefixes), dtype=np.uint64)
     for n in (1, 2, 4, 8, 16, 32):
@@ -56,12 +65,12 @@ def _runs(data: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     suffix = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     at = np.flatnonzero(owner[: len(passages)] == owner[PASSAGE - 1 :])
     if not len(at):
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     begins = np.flatnonzero((np.diff(suffix[at], prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
     first, last = at[begins], at[np.append(begins[1:], len(at)) - 1]
     shape = ((last - first) * 128 + suffix[first] - first).astype(np.uint64)
     run = mix(passages[first] ^ mix(passages[last] + mix(shape + np.uint64(1))))
-    return prefixes[suffix[first]].view(np.int64), run.view(np.int64), first, last - first
+    return prefixes[suffix[first]].view(np.int64), run.view(np.int64), first, last - first, suffix[first] - first
 
 
 def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,8 +88,8 @@ def _rows(kind: int, *columns: np.ndarray) -> pa.RecordBatch:
 def _stretches(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
     """The bytes covered by runs, with overlapping runs of a document in one row."""
     order = np.lexsort((place, doc))
-    doc, begin = doc[order], place[order] >> 7
-    end = begin + (place[order] & 127) + PASSAGE
+    doc, (begin, more, _) = doc[order], _unpacked(place[order])
+    end = begin + more + PASSAGE
     starts = np.flatnonzero((np.diff(doc, prepend=-1 - abs(doc[:1].sum())) != 0) | (begin > np.concatenate(([0], end[:-1]))))
     ends = np.maximum.reduceat(end, starts) if len(starts) else end[:0]
     return _rows(STRETCH, begin[starts], ends, doc[starts], begin[starts])
@@ -110,9 +119,9 @@ def suffix_arrays(docs: DataFrame) -> DataFrame:
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             ids = np.asarray(block.column("doc"))
             data, owner, begins = _joined(block.column("text").to_pylist())
-            a, b, first, more = _runs(data, owner)
+            a, b, first, more, suffix = _runs(data, owner)
             which = owner[first] if len(first) else first
-            yield from _suffix_array(a, b, ids[which], (first - begins[which]) * 128 + more)
+            yield from _suffix_array(a, b, ids[which], _place(first - begins[which], more, suffix))
 
     return docs.mapInArrow(run, SCHEMA)
 
@@ -202,28 +211,62 @@ class SuffixIndex:
         return found.filter(F.col("kind") != ENTRY)
 
 
-def _open_passages(docs: DataFrame, ends: DataFrame) -> DataFrame:
-    """Stretches for single passages that lie in different runs of the same suffix."""
+def _with_places(docs: DataFrame, places: DataFrame, look) -> DataFrame:
+    """Rows that ``look`` makes of the documents that have ``places`` (``doc``, ``place``).
+
+    It gets the bytes of a block, and per place its document, the byte where
+    that begins, and the place.
+    """
 
     def run(batches):
         for block in text_blocks(batches, "text", BLOCK_BYTES):
-            ids = np.asarray(block.column("doc"))
-            data, owner, begins = _joined(block.column("text").to_pylist())
-            if len(data) < PASSAGE:
-                continue
-            places = block.column("places")
-            which = np.repeat(np.arange(len(ids)), np.diff(np.asarray(places.offsets)))
-            place = np.asarray(places.flatten())
-            more = (place & 127) + 1
-            at = np.repeat((place >> 7) + begins[which] - np.cumsum(more) + more, more) + np.arange(more.sum())
-            which = np.repeat(which, more)
-            prefixes, passages = _digests(data)
-            second = mix(prefixes[at] + mix(prefixes[at + PASSAGE - PREFIX]))
-            yield from _suffix_array(passages[at].view(np.int64), second.view(np.int64), ids[which], (at - begins[which]) * 128)
-
-    wanted = ends.groupBy(F.col("doc").alias("open_doc")).agg(F.collect_set("place").alias("places"))
-    held = docs.join(wanted, F.col("doc") == F.col("open_doc")).select("doc", "text", "places")
-    return merge_scan(held.mapInArrow(run, SCHEMA), keep=False).filter(F.col("kind") == STRETCH)
+            data, _, begins = _joined(block.column("text").to_pylist())
+            if len(data) >= PASSAGE:
+                held = block.column("places")
+                which = np.repeat(np.arange(block.num_rows), np.diff(np.asarray(held.offsets)))
+                yield from look(data, np.asarray(block.column("doc"))[which], begins[which], np.asarray(held.flatten()))
+
+    wanted = places.groupBy(F.col("doc").alias("open_doc")).agg(F.collect_set("place").alias("places"))
+    return docs.join(wanted, F.col("doc") == F.col("open_doc")).select("doc", "text", "places").mapInArrow(run, SCHEMA)
+
+
+#: Passages of a run whose distances to the suffix lie this close together are looked up by what they have in common.
+PART = 18
+
+
+def _parts(data: np.ndarray, doc: np.ndarray, begin: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Up to four parts of each run with the digest of the 83 bytes that all passages of the part hold.
+
+    Passages of a part whose digest is unique can't be repeated.
+    """
+    by_length, (first, more, suffix) = rolling_digests(data, 64), _unpacked(place)
+    for nearest in range(0, PASSAGE - PREFIX + 1, PART):
+        low, high = np.maximum(nearest, suffix - more), np.minimum(nearest + PART - 1, suffix)
+        held = low <= high
+        at = (begin + first + suffix - nearest)[held]
+        common = by_length[64][at] * power(19) + by_length[16][at + 64] * power(3) + by_length[2][at + 80] * power(1)
+        common += by_length[1][at + 82]
+        part = _place(first + suffix - high, high - low, 0 * low)[held]
+        yield _rows(OPEN, common.view(np.int64), part, doc[held], part)
+
+
+def _passages(data: np.ndarray, doc: np.ndarray, begin: np.ndarray, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """An entry for each single passage of the runs."""
+    first, more, _ = _unpacked(place)
+    count = more + 1
+    at = np.repeat(begin + first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    prefixes, passages = _digests(data)
+    second = mix(prefixes[at] + mix(prefixes[at + PASSAGE - PREFIX]))
+    single = _place(at - np.repeat(begin, count), 0 * at, 0 * at)
+    yield from _suffix_array(passages[at].view(np.int64), second.view(np.int64), np.repeat(doc, count), single)
+
+
+def _open_passages(docs: DataFrame, ends: DataFrame) -> DataFrame:
+    """Stretches for single passages that lie in different runs of the same suffix."""
+    parts = _with_places(docs, ends, _parts)
+    shared = parts.groupBy("a").agg(F.count("*").alias("found")).filter("found > 1")
+    passages = _with_places(docs, parts.join(shared, "a", "left_semi"), _passages)
+    return merge_scan(passages, keep=False).filter(F.col("kind") == STRETCH)
 
 
 #: Stands for a missing id, which takes part in no comparison.
