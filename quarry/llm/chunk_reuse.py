@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -61,30 +63,34 @@ def _encoded(text: str, known: dict[bytes, bytes], definition: str) -> bytes:
 
 
 def _shared_chunks(docs: DataFrame, definition: str) -> DataFrame:
-    """``doc, known``: digest and ids of each chunk of a document that also occurs elsewhere."""
+    """``doc, known``: digest and compressed ids of each chunk of a document that occurs more than once."""
 
     def find(batches):
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             rows = zip(block.column("doc").to_pylist(), block.column("text").to_pylist(), strict=True)
-            found = [(digest, doc) for doc, text in rows for *_, digest in chunks((text or "").encode())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.int64())], ["digest", "doc"]
-            )
+            found = [
+                (digest, doc, times)
+                for doc, text in rows
+                for digest, times in Counter(digest for *_, digest in chunks((text or "").encode())).items()
+            ]
+            digests, ids, times = zip(*found, strict=True) if found else ((), (), ())
+            columns = [pa.array(digests, pa.binary()), pa.array(ids, pa.int64()), pa.array(times, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "doc", "times"])
 
     def encode(batches):
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             coder, out = text_coder(definition), {}
             for text, wanted in zip(block.column("text").to_pylist(), block.column("wanted").to_pylist(), strict=True):
                 data, wanted = (text or "").encode(), set(wanted)
-                out |= {d: coder.encode(data[a:b].decode()) for a, b, d in chunks(data) if d in wanted and d not in out}
+                out |= {d: zlib.compress(coder.encode(data[a:b].decode())) for a, b, d in chunks(data) if d in wanted and d not in out}
             yield pa.RecordBatch.from_arrays([pa.array(list(out), pa.binary()), pa.array(list(out.values()), pa.binary())], ["digest", "ids"])
 
-    held = cut_lineage(docs.mapInArrow(find, "digest binary, doc long"))
-    shared = held.groupBy("digest").agg(F.count("*").alias("found"), F.min("doc").alias("owner")).filter("found > 1")
+    held = cut_lineage(docs.mapInArrow(find, "digest binary, doc long, times long"))
+    shared = held.groupBy("digest").agg(F.sum("times").alias("found"), F.min("doc").alias("owner")).filter("found > 1")
     wanted = shared.groupBy("owner").agg(F.collect_list("digest").alias("wanted"))
     owners = docs.join(wanted, F.col("doc") == F.col("owner")).select("text", "wanted")
     encoded = owners.mapInArrow(encode, "digest binary, ids binary").dropDuplicates(["digest"])
-    return held.distinct().join(encoded, "digest").groupBy("doc").agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
+    return held.join(encoded, "digest").groupBy("doc").agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
 
 
 #: Stands for a missing id.
@@ -104,7 +110,7 @@ def encode_documents(docs: DataFrame, definition: str, doc_id: str = "doc_id", t
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             out = []
             for doc, content, known in zip(*(block.column(c).to_pylist() for c in ("doc", "text", "known")), strict=True):
-                ids = _encoded(content or "", {k["digest"]: k["ids"] for k in known or []}, definition)
+                ids = _encoded(content or "", {k["digest"]: zlib.decompress(k["ids"]) for k in known or []}, definition)
                 decoded = text_coder(definition).decode(ids).encode()
                 doc = None if doc == NO_ID else doc
                 out.append((doc, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), ids))
