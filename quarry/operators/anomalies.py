@@ -220,6 +220,8 @@ def blocked_inserts(log: DataFrame) -> DataFrame:
     )
     names = log.where(F.col("op") == "INSERT").select("stmt_id", "name").distinct()
     starts = statements_of(log, "INSERT").select("stmt_id", "s_start")
+    # The host's patterns have no escape character, so a backslash stands for itself.
+    pattern = F.replace("predicate", F.lit("\\"), F.lit("\\\\"))
     matched = (
         pairs.select("stmt_id", "blocker_txn", "table_name")
         .join(starts, "stmt_id")
@@ -227,7 +229,7 @@ def blocked_inserts(log: DataFrame) -> DataFrame:
         .where(F.col("p_end") <= F.col("s_start"))
         .join(names, "stmt_id")
         .groupBy("stmt_id", "blocker_txn")
-        .agg(F.max(F.coalesce(F.expr("name LIKE predicate"), F.lit(False))).alias("matches_predicate"))
+        .agg(F.max(F.coalesce(F.like("name", pattern), F.lit(False))).alias("matches_predicate"))
     )
     return pairs.join(matched, ["stmt_id", "blocker_txn"], "left").select(
         "stmt_id", "txn_id", "table_name", "blocker_txn", "wait_s", "timed_out",
@@ -235,14 +237,16 @@ def blocked_inserts(log: DataFrame) -> DataFrame:
     )
 
 
-def blocking_chains(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def blocking_chains(edges: DataFrame) -> DataFrame:
     """From every waiting transaction, the head blockers it reaches and how far they are.
 
     ``edges`` holds ``txn_id -> blocker_txn``.  The search walks backwards
     from the heads (blockers that wait on nobody), one edge per round, and
     keeps only pairs it has not reached before, so it stores exactly the
     pairs it returns.  Each round's new pairs are checkpointed to the
-    shared folder, so a lost executor replays one round, not the search.  Transactions that only reach cycles get one row with NULLs.
+    shared folder, so a lost executor replays one round, not the search.  It
+    ends when a round reaches nothing new.  Transactions that only reach
+    cycles get one row with NULLs.
     """
     e = edges.select(F.col("txn_id").alias("src"), F.col("blocker_txn").alias("dst")).distinct()
     e = cut_lineage(e)
@@ -250,7 +254,7 @@ def blocking_chains(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     heads = e.select(F.col("dst").alias("node")).distinct().join(waiting, "node", "left_anti")
     frontier = heads.select(F.col("node"), F.col("node").alias("head_txn"), F.lit(0).alias("depth"))
     reached = frontier.limit(0)
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.join(e, frontier["node"] == e["dst"])
             .select(F.col("src").alias("node"), "head_txn", (F.col("depth") + 1).alias("depth"))

@@ -62,11 +62,13 @@ def plan_bloat(calls: DataFrame, by: list[str] | None = None) -> DataFrame:
     The distinct count is planned as two hash aggregates: texts are first
     grouped with their template, then counted per template, with map-side
     partial aggregation at each step, so a template with a third of all
-    calls does not land whole in one task.
+    calls does not land whole in one task.  Copies of a call are dropped once
+    its text is down to a template and a digest.
     """
     keys = list(by or []) + ["template"]
     fp = fingerprint_queries(calls.where(F.col("sql_text").isNotNull()))
-    per_text = fp.groupBy(*keys, text_key(F.col("sql_text")).alias("text_key")).agg(
+    narrow = distinct_calls(fp.select("call_id", *keys, text_key(F.col("sql_text")).alias("text_key")))
+    per_text = narrow.groupBy(*keys, "text_key").agg(
         F.count(F.lit(1)).alias("n")
     )
     return (
@@ -77,7 +79,7 @@ def plan_bloat(calls: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def injection_scan(calls: DataFrame) -> DataFrame:
-    """Calls whose text shows a tautology or a comment outside string literals."""
+    """Calls whose text shows a tautology or a comment outside string literals, each once."""
     flagged = calls.select(
         "call_id",
         "ts",
@@ -86,7 +88,7 @@ def injection_scan(calls: DataFrame) -> DataFrame:
         has_tautology(F.col("sql_text")).alias("has_tautology"),
         has_comment(F.col("sql_text")).alias("has_comment"),
     )
-    return flagged.where(F.col("has_tautology") | F.col("has_comment"))
+    return distinct_calls(flagged.where(F.col("has_tautology") | F.col("has_comment")))
 
 
 def lookup_counts(customers: DataFrame) -> DataFrame:
@@ -210,8 +212,12 @@ def audit_flags(
 
     One join to the match counts serves both over-fetching (email procedures)
     and sniffing (the company procedure); the per-epoch first calls are a
-    small side.
+    small side.  Texts are judged first, so that no shuffle carries them.
     """
+    injection = has_tautology(F.col("sql_text")) | has_comment(F.col("sql_text"))
+    fingerprint = statement_fingerprint(statement_template(F.col("sql_text")))
+    judged = calls.withColumns({"injection": injection, "fingerprint": fingerprint})
+    calls = distinct_calls(judged.drop("sql_text"))
     with_proc = procedure_lookup(calls, procedures)
     lookup = F.when(F.col("proc_name") == F.lit(proc), F.lit("CompanyName")).otherwise(F.col("proc_lookup"))
     counts = lookup_counts(customers)
@@ -224,7 +230,6 @@ def audit_flags(
     ).select("cache_epoch", "first_call", F.col("n").alias("first_n"))
     flagged = (
         calls_n.join(first_n, "cache_epoch", "left")
-        .withColumn("injection", has_tautology(F.col("sql_text")) | has_comment(F.col("sql_text")))
         .withColumn(
             "overfetch",
             F.coalesce((F.col("lookup") == "EmailAddress") & (F.col("rows_returned") > F.col("n")), F.lit(False)),

@@ -18,9 +18,14 @@ def calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.distinct_calls(read_table(spark, data_dir, "call_log"))
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call log with its copies, for jobs that drop them once the texts are gone."""
+    return read_table(spark, data_dir, "call_log")
+
+
+def _inputs(spark: SparkSession, data_dir: str, read=calls):
     return (
-        calls(spark, data_dir),
+        read(spark, data_dir),
         read_table(spark, data_dir, "customer_directory"),
         read_table(spark, data_dir, "procedures"),
     )
@@ -42,7 +47,8 @@ def _template_sql(col: str) -> str:
 
 def query_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Template and fingerprint of every logged statement."""
-    return Q.fingerprint_queries(calls(spark, data_dir)).select("call_id", "template", "fingerprint")
+    narrow = Q.fingerprint_queries(log(spark, data_dir)).select("call_id", "template", "fingerprint")
+    return Q.distinct_calls(narrow)
 
 
 QUERY_FINGERPRINTS_SQL = f"""
@@ -53,7 +59,7 @@ FROM {_CALLS}
 
 def plan_bloat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per template: calls, distinct texts compiled, and the redundant ones."""
-    bloat = Q.plan_bloat(calls(spark, data_dir))
+    bloat = Q.plan_bloat(log(spark, data_dir))
     return bloat.select(
         "template", F.md5(F.col("template").cast("binary")).alias("fingerprint"), "calls", "plans", "redundant_plans"
     )
@@ -69,7 +75,7 @@ FROM t GROUP BY template
 
 def plan_bloat_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan-cache bloat per cache lifetime: distinct texts per template and epoch."""
-    return Q.plan_bloat(calls(spark, data_dir), by=["cache_epoch"]).select(
+    return Q.plan_bloat(log(spark, data_dir), by=["cache_epoch"]).select(
         "cache_epoch", "template", "calls", "plans", "redundant_plans"
     )
 
@@ -85,7 +91,7 @@ FROM t GROUP BY cache_epoch, template
 
 def injection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls whose statement text carries a tautology or a comment outside literals."""
-    return Q.injection_scan(calls(spark, data_dir))
+    return Q.injection_scan(log(spark, data_dir))
 
 
 _INJECTION_FLAGS = f"""
@@ -169,12 +175,12 @@ SELECT call_id, cache_epoch, param_value, n, first_param, first_n FROM ({_SNIFFI
 
 def query_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One findings row per call flagged for injection, over-fetching or sniffing; written as a table."""
-    flags = Q.audit_flags(*_inputs(spark, data_dir))
+    flags = Q.audit_flags(*_inputs(spark, data_dir, log))
     report = flags.where(F.col("injection") | F.col("overfetch") | F.col("sniffing")).select(
         "call_id",
         "ts",
         "proc_name",
-        Q.statement_fingerprint(Q.statement_template(F.col("sql_text"))).alias("fingerprint"),
+        "fingerprint",
         "injection",
         "overfetch",
         "excess_rows",
@@ -198,7 +204,7 @@ LEFT JOIN snf ON snf.call_id = ids.call_id
 
 def injection_exposure_by_proc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per procedure: calls, calls flagged by the text scan, calls that leaked rows, rows leaked."""
-    flags = Q.audit_flags(*_inputs(spark, data_dir))
+    flags = Q.audit_flags(*_inputs(spark, data_dir, log))
     return (
         flags.where(F.col("proc_name").isNotNull())
         .groupBy("proc_name")
@@ -244,10 +250,11 @@ def approx_plans_per_template(spark: SparkSession, data_dir: str, lg_nom_entries
     error near 0.8% beyond.  Sketches merge map-side, so the shuffle carries
     one small sketch per template and partition instead of the texts.
     """
-    fp = Q.fingerprint_queries(calls(spark, data_dir).where(F.col("sql_text").isNotNull()))
-    return fp.groupBy("template").agg(
+    fp = Q.fingerprint_queries(log(spark, data_dir).where(F.col("sql_text").isNotNull()))
+    narrow = Q.distinct_calls(fp.select("call_id", "template", Q.text_key(F.col("sql_text")).alias("text_key")))
+    return narrow.groupBy("template").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(Q.text_key(F.col("sql_text")), lg_nom_entries))
+        F.theta_sketch_estimate(F.theta_sketch_agg("text_key", lg_nom_entries))
         .cast("double")
         .alias("approx_plans"),
     )

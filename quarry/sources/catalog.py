@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,13 @@ def recreate_table(spark: SparkSession, name: str, schema: StructType, location:
     """Drop ``name`` if it exists, then create it empty as a parquet table with ``schema``.
 
     The name is passed as an identifier, never spliced into the statement.
+    Dropping a table leaves the files at its ``location``, so each table gets a
+    new folder there.
     """
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = " LOCATION :loc" if location else ""
-    args = {"t": name, **({"loc": location} if location else {})}
+    args = {"t": name, **({"loc": f"{location}/{uuid.uuid4().hex}"} if location else {})}
     spark.sql(f"CREATE TABLE IDENTIFIER(:t) ({columns}) USING parquet{where}", args=args)
     return spark.table(name)
 

@@ -7,9 +7,9 @@ and transactions the batch touched, reading only the date partitions they
 can involve, and a finding is emitted only when later rows cannot undo it:
 its blocker has finished.
 Findings whose blocker is still open (only a timed-out read can wait on
-one) are emitted by the final pass, once the input is known to be
-complete, because a late finish row could still place the finish before
-the read.  Findings already emitted are anti-joined away, so each
+one) are never stored, because a finish that arrives later can change or undo
+them: they are worked out when the result is read and added to the stored
+ones.  Findings already stored are anti-joined away, so each
 ``(stmt_id, blocker_txn)`` is written once, also across restarts.
 """
 
@@ -79,25 +79,24 @@ def holders_of(spark: SparkSession, holders: str) -> DataFrame:
 
 
 def emit(
-    spark: SparkSession, store: str, sink: str, final: bool, batch: DataFrame | None = None, holders: str | None = None
+    spark: SparkSession, store: str, sink: str, batch: DataFrame | None = None, holders: str | None = None
 ) -> None:
     """Append the findings not emitted yet.
 
-    The final pass evaluates the whole stored log.  Otherwise only findings
-    touched by ``batch`` are computed, with holders taken from the compact
+    Without a ``batch`` the whole stored log is evaluated.  Otherwise only
+    findings touched by it are computed, with holders taken from the compact
     holder events: the batch's new reads, read from their own date
     partitions, against every holder; and every read from the first write
     of a touched holder on, against the touched holders.  Only findings
-    whose blocker has finished are emitted before the final pass.
+    whose blocker has finished are stored.
     """
     if not exists(spark, store):
         return
     log = spark.read.schema(_store_schema()).parquet(store)
     if batch is None or holders is None:
         found = blocked_reads(log.drop("log_date"))
-        if not final:
-            done = finishes(log.drop("log_date")).select(F.col("txn_id").alias("blocker_txn"))
-            found = found.join(done, "blocker_txn", "left_semi")
+        done = finishes(log.drop("log_date")).select(F.col("txn_id").alias("blocker_txn"))
+        found = found.join(done, "blocker_txn", "left_semi")
     else:
         found = _touched_findings(log, batch, holders_of(spark, holders))
     found = found.select(*[c.split()[0] for c in FINDING_SCHEMA.split(", ")])
@@ -127,8 +126,17 @@ def _touched_findings(log: DataFrame, batch: DataFrame, holders: DataFrame) -> D
     return found.dropDuplicates(["stmt_id", "blocker_txn"])
 
 
+def open_findings(spark: SparkSession, store: str, holders: str) -> DataFrame:
+    """Blocked reads whose blocker hasn't finished so far."""
+    waiting = holders_of(spark, holders).where(F.col("h_finish").isNull())
+    since = waiting.agg(F.min("h_from")).first()[0]
+    log = read_or_empty(spark, store, _store_schema())
+    window = log.where(F.col("log_date") >= F.to_date(moment(since))) if since is not None else log.limit(0)
+    return blocked_pairs(statements_of(window.drop("log_date"), "READ"), waiting).dropDuplicates(["stmt_id", "blocker_txn"])
+
+
 def run(
-    spark: SparkSession, source_dir: str, pattern: str, root: str, final: bool = True, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, pattern: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     d = stream_dirs(root, "store", "holders", "findings")
 
@@ -136,14 +144,13 @@ def run(
         had_rows = append_rows(df, d["store"])
         append_holder_events(df, d["holders"])
         # Into an empty store everything is new: restricting to the batch would only repeat work.
-        emit(spark, d["store"], d["findings"], final=False, batch=df if had_rows else None, holders=d["holders"])
+        emit(spark, d["store"], d["findings"], batch=df if had_rows else None, holders=d["holders"])
 
     run_available(spark, source_dir, pattern, TXN_LOG, on_batch, d["checkpoint"], max_files_per_trigger)
-    if final:
-        emit(spark, d["store"], d["findings"], final=True)
-    return read_or_empty(spark, d["findings"], spark.createDataFrame([], FINDING_SCHEMA).schema)
+    stored = read_or_empty(spark, d["findings"], spark.createDataFrame([], FINDING_SCHEMA).schema)
+    return stored.unionByName(open_findings(spark, d["store"], d["holders"]).select(*stored.columns))
 
 
 def blocked_reads_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Blocked reads of the statement log processed as a stream; the input is then complete."""
+    """Blocked reads of the statement log processed as a stream."""
     return run(spark, data_dir, "txn_log.parquet", output_root or fresh_dir(spark, "blocked_reads_stream"))

@@ -1,100 +1,42 @@
-"""Pool leaks detected continuously from the lease log.
+"""Pool leaks of a lease log that keeps arriving.
 
-Leases are grouped by session and handled with ``applyInPandasWithState``:
-the state of a session is its last checkout (its open time, id and level
-at release) and the latest level somebody in the session asked for.  Each
-new checkout is compared with that state in open-time order, so only the
-session's recent history is kept, not its past leases.  Copies of a lease,
-and leases older than the last one handled, are skipped.  Leaks go to a
-file sink whose checkpoint makes the output exactly-once across restarts.
+New export files are appended to a stored lease log, exactly once each. Leaks
+are worked out when the result is read, by the rules for a whole log: a lease
+that arrives late can explain, add or undo a leak of later checkouts, so no
+earlier finding would be final.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.isolation import READ_COMMITTED
+from quarry.operators.pool import pool_leaks
 from quarry.sources.schemas import LEASES
 from quarry.sources.tables import fresh_dir
 from quarry.streaming.common import read_or_empty, stream_dirs
 
-LEAK_SCHEMA = "lease_id bigint, session_id bigint, app string, level_at_open int, origin_lease bigint, origin_app string"
-STATE_SCHEMA = (
-    "last_open_ns bigint, last_lease bigint, prev_close int, origin_level int, origin_lease bigint, origin_app string"
-)
-
-
-def _value(v):
-    return None if v is None or pd.isna(v) else v
-
-
-def leak_detector(default_level: int = READ_COMMITTED):
-    """The per-session state machine: one pass over a session's new checkouts."""
-
-    def detect(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (session_id,) = key
-        leases = pd.concat(list(batches), ignore_index=True)
-        leases = leases.sort_values(["opened_ts", "lease_id"], kind="stable").drop_duplicates("lease_id")
-        if state.exists:
-            last_open, last_lease, prev_close, o_level, o_lease, o_app = state.get
-        else:
-            last_open = last_lease = prev_close = o_level = o_lease = o_app = None
-        out = []
-        for row in leases.itertuples(index=False):
-            opened = pd.Timestamp(row.opened_ts).value
-            if last_open is not None and (opened, row.lease_id) <= (last_open, last_lease):
-                continue
-            level = _value(row.level_at_open)
-            if (
-                level is not None and level != default_level
-                and prev_close is not None and level == prev_close
-                and o_level is not None and level == o_level
-            ):
-                out.append((int(row.lease_id), int(session_id), row.app, int(level), o_lease, o_app))
-            close = _value(row.level_at_close)
-            prev_close = None if close is None else int(close)
-            requested = _value(row.requested_level)
-            if requested is not None:
-                o_level, o_lease, o_app = int(requested), int(row.lease_id), row.app
-            last_open, last_lease = opened, int(row.lease_id)
-        state.update((last_open, last_lease, prev_close, o_level, o_lease, o_app))
-        yield pd.DataFrame(
-            out, columns=["lease_id", "session_id", "app", "level_at_open", "origin_lease", "origin_app"]
-        )
-
-    return detect
-
 
 def run(
     spark: SparkSession, source_dir: str, pattern: str, root: str,
     default_level: int = READ_COMMITTED, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    d = stream_dirs(root, "leaks")
-    # The state function runs in Python workers; ship this module's code with
-    # it so that workers need only pandas, not this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """Store the leases that are new in ``source_dir`` and return the leaks of all stored ones."""
+    d = stream_dirs(root, "leases")
     reader = spark.readStream.schema(LEASES).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    leaks = reader.parquet(source_dir).groupBy("session_id").applyInPandasWithState(
-        leak_detector(default_level), LEAK_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     query = (
-        leaks.writeStream.format("parquet")
-        .option("path", d["leaks"])
+        reader.parquet(source_dir)
+        .writeStream.format("parquet")
+        .option("path", d["leases"])
         .option("checkpointLocation", d["checkpoint"])
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_or_empty(spark, d["leaks"], spark.createDataFrame([], LEAK_SCHEMA).schema)
+    return pool_leaks(read_or_empty(spark, d["leases"], LEASES).dropDuplicates(["lease_id"]), default_level)
 
 
 def pool_leak_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -32,21 +32,17 @@ def _split(src: str, dest: str, name: str, parts: int) -> None:
         pq.write_table(table.slice(i * step, step), os.path.join(dest, f"{name}-{i:03d}.parquet"))
 
 
-# The lease detector relies on each session's checkouts arriving in open-time
-# order, as a pool logs them; the odd copy of the lease log is shuffled, so
-# its resume test runs on the ordered export.
 @pytest.mark.parametrize(
-    "module,table,sql,kwargs,folder",
+    "module,table,sql",
     [
-        (injection_alerts, "call_log", querylog.INJECTION_SCAN_SQL, {}, "odd"),
-        (plan_bloat, "call_log", querylog.PLAN_BLOAT_BY_EPOCH_SQL, {}, "odd"),
-        (blocking, "txn_log", anomalies.BLOCKED_READS_SQL, {"final": False}, "odd"),
-        (pool_leaks, "leases", pool.POOL_LEAKS_SQL, {}, "sf001"),
+        (injection_alerts, "call_log", querylog.INJECTION_SCAN_SQL),
+        (plan_bloat, "call_log", querylog.PLAN_BLOAT_BY_EPOCH_SQL),
+        (blocking, "txn_log", anomalies.BLOCKED_READS_SQL),
+        (pool_leaks, "leases", pool.POOL_LEAKS_SQL),
     ],
     ids=["alerts", "bloat", "blocking", "pool"],
 )
-def test_stream_resumes_in_batches(spark, request, scratch_dir, module, table, sql, kwargs, folder):
-    odd = request.getfixturevalue(folder)
+def test_stream_resumes_in_batches(spark, odd, scratch_dir, module, table, sql):
     staged = os.path.join(scratch_dir, "staged")
     _split(os.path.join(odd, f"{table}.parquet"), staged, table, 5)
     incoming = os.path.join(scratch_dir, "incoming")
@@ -55,8 +51,8 @@ def test_stream_resumes_in_batches(spark, request, scratch_dir, module, table, s
     files = sorted(os.listdir(staged))
     for f in files[:2]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    module.run(spark, incoming, f"{table}-*.parquet", root, max_files_per_trigger=1, **kwargs)
+    module.run(spark, incoming, f"{table}-*.parquet", root, max_files_per_trigger=1)
     for f in files[2:]:
         os.link(os.path.join(staged, f), os.path.join(incoming, f))
-    out = module.run(spark, incoming, f"{table}-*.parquet", root, max_files_per_trigger=2, **({"final": True} if kwargs else {}))
+    out = module.run(spark, incoming, f"{table}-*.parquet", root, max_files_per_trigger=2)
     assert_matches(out, sql, odd)
