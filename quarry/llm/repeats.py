@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.llm.blocks import text_blocks
 from quarry.llm.rolling import mix, power, rolling_digests
@@ -227,7 +228,7 @@ def _with_places(docs: DataFrame, places: DataFrame, look) -> DataFrame:
                 yield from look(data, np.asarray(block.column("doc"))[which], begins[which], np.asarray(held.flatten()))
 
     wanted = places.groupBy(F.col("doc").alias("open_doc")).agg(F.collect_set("place").alias("places"))
-    return docs.join(wanted, F.col("doc") == F.col("open_doc")).select("doc", "text", "places").mapInArrow(run, SCHEMA)
+    return docs.join(wanted, F.col("doc") == F.col("open_doc")).select(*docs.columns, "places").mapInArrow(run, SCHEMA)
 
 
 #: Passages of a run whose distances to the suffix lie this close together are looked up by what they have in common.
@@ -275,7 +276,7 @@ NO_ID = -(1 << 63)
 
 def repeated_stretches(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """``doc, stretches`` of the documents (``doc``, ``text``) that repeat a passage which starts earlier."""
-    known = docs.filter(F.col("doc") != NO_ID)
+    known = docs.select("doc", "text").filter(F.col("doc") != NO_ID)
     cuts = known.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
     index, found = SuffixIndex(docs.sparkSession), []
     edges = [None, *sorted(set(cuts)), None]
@@ -302,13 +303,17 @@ def _merged(stretches: list[dict] | None) -> list[tuple[int, int]]:
     return runs
 
 
-def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = BATCHES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = BATCHES, carry: list[str] | None = None
+) -> DataFrame:
     """Every document without the bytes of passages that start earlier in the corpus.
 
     A string of 100 bytes is removed where it also starts in a document with a
     smaller id or earlier in the same one, as the texts were given. Returns
-    ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` (the remaining
-    bytes) per row. Null texts count as empty. Ids should be unique: equal rows
+    ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` per row: the digest
+    is that of the remaining bytes, ``kept`` their text without characters of
+    which only some bytes are left. The columns named in ``carry`` come along in
+    a struct ``rest``. Null texts count as empty and stay null. Ids should be unique: equal rows
     count as one document, and rows without an id are compared with nothing.
     """
 
@@ -320,42 +325,31 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bat
                 cuts = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
                 doc = None if doc == NO_ID else doc
-                out.append((doc, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names
-            )
+                left = None if content is None else kept.decode("utf-8", "ignore")
+                out.append((doc, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), left))
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns, *(block.column(c) for c in carried)], [*names, *carried])
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-    types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+    types = [pa.int64()] * 4 + [pa.string(), pa.string()]
+    carried = ["rest"] if carry else []
     # The same columns in the same form feed each join, so that the texts are shuffled once.
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text).cast("string").alias("text"))
-    found = repeated_stretches(rows, batches).withColumnRenamed("doc", "found_doc")
-    marked = rows.join(found, F.col("doc") == F.col("found_doc"), "left").select("doc", "text", "stretches")
-    return marked.mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    rows = docs.select(
+        F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc"),
+        F.col(text).cast("string").alias("text"),
+        *(F.struct(*(carry or [])).alias(name) for name in carried),
     )
+    found = repeated_stretches(rows, batches).withColumnRenamed("doc", "found_doc")
+    marked = rows.join(found, F.col("doc") == F.col("found_doc"), "left").select(*rows.columns, "stretches")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    return marked.mapInArrow(run, StructType([*schema.fields, *(rows.schema[name] for name in carried)]))
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with all their columns and without repeated passages; those with nothing left are dropped.
-
-    A character of which a passage covers only some bytes goes as a whole.
-    """
-    cut = cut_repeats(docs, doc_id, text).filter("n_removed > 0").groupBy("doc_id").agg(F.first("kept").alias("kept"))
-    changed = cut.select(F.struct("doc_id", "kept").alias("__cut"))
-
-    def run(batches):
-        for batch in batches:
-            texts = [None if k is None else k.decode("utf-8", "ignore") for k in batch.column("kept").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
-
-    texts = changed.select("__cut.*").mapInArrow(run, "doc_id long, text string").select(F.struct("doc_id", "text").alias("__cut"))
-    return (
-        docs.join(texts, F.col(doc_id) == F.col("__cut.doc_id"), "left")
-        .withColumn(text, F.when(F.col("__cut").isNull(), F.col(text)).otherwise(F.col("__cut.text")))
-        .filter(F.col("__cut").isNull() | (F.col(text) != ""))
-        .select(*docs.columns)
-    )
+    """The documents with all their columns and without repeated passages; those with nothing left are dropped."""
+    cut = cut_repeats(docs, doc_id, text, carry=[name for name in docs.columns if name != text])
+    left = cut.filter((F.col("n_removed") == 0) | (F.col("kept") != ""))
+    return left.select(*(F.col("kept").alias(text) if name == text else F.col("rest")[name].alias(name) for name in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,9 @@ def test_repeated_passages_equal_a_search_for_every_string(docs):
                 gone[at : at + 100] = b"\1" * 100
             seen.add(data[at : at + 100])
         left = bytes(b for b, g in zip(data, gone, strict=True) if not g)
-        expected[n] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest(), left)
+        expected[n] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest(), text and left.decode("utf-8", "ignore"))
     for batches in (1, 4):
-        assert {r[0]: (*r[1:5], bytes(r[5])) for r in repeats.cut_repeats(docs, batches=batches).collect()} == expected
+        assert {r[0]: tuple(r[1:]) for r in repeats.cut_repeats(docs, batches=batches).collect()} == expected
 
 
 def test_counts_of_words_and_repeats(docs):
