@@ -30,7 +30,8 @@ from quarry.sources.tables import fresh_dir, table_path, write_table
 PASSAGE = 100
 PREFIX = 32
 BATCHES = 2
-BLOCK_BYTES = 4 << 20
+#: Digests and places take over a hundred bytes of memory per byte of a block.
+BLOCK_BYTES = 1 << 20
 
 SCHEMA = "kind int, a long, b long, doc long, place long"
 #: Kinds of rows: an entry; a removed stretch (from byte ``a`` up to ``b``); an entry whose suffix begins
