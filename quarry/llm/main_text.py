@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -172,8 +173,9 @@ def extract(html: str | None, path: str | None = None) -> str:
 
 
 def url_host(url: Column) -> Column:
-    """What stands between ``://`` and the path, in lower case; empty where there is no ``://`` or no url."""
-    return F.coalesce(F.lower(F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)), F.lit(""))
+    """What stands between ``://`` and the path, with A-Z in lower case; empty where there is no ``://`` or no url."""
+    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
+    return F.coalesce(F.translate(host, ascii_uppercase, ascii_lowercase), F.lit(""))
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

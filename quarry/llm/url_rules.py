@@ -31,7 +31,7 @@ REJECTED = 0.7
 
 def url_path(url: Column) -> Column:
     """What stands between the host and ``?``, ``#`` or the end; empty where there is no ``://`` or no url."""
-    return F.coalesce(F.regexp_extract(url, r"^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:

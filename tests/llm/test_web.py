@@ -22,7 +22,7 @@ def test_longest_rule_decides(spark):
     urls = {
         "http://WWW.Example.com/en/1": ("www.example.com/en/", "allow"), "http://a.example.com/en/": ("example.com/en/", "block"),
         "http://a.com/x?q": ("com/", "allow"), "http://a.com?q": (None, "allow"), "http://notexample.net/fr/1#a": ("net/fr/", "block"),
-        "nothing": (None, "allow"), None: (None, "allow"),
+        "a\nb://WWW.example.com/en/": ("www.example.com/en/", "allow"), "nothing": (None, "allow"), None: (None, "allow"),
     }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages).collect()}
