@@ -62,6 +62,15 @@ def _encoded(text: str, known: dict[bytes, bytes], definition: str) -> bytes:
     return b"".join([*out, coder.encode(data[at:].decode())])
 
 
+def _compressed(ids: bytes) -> bytes:
+    """Ids with the low halves of all before the high ones, which are mostly zero and then take no space."""
+    return zlib.compress(np.frombuffer(ids, "<u2").reshape(-1, 2).T.tobytes())
+
+
+def _restored(packed: bytes) -> bytes:
+    return np.frombuffer(zlib.decompress(packed), "<u2").reshape(2, -1).T.tobytes()
+
+
 def _shared_chunks(docs: DataFrame, definition: str) -> DataFrame:
     """``doc, known``: digest and compressed ids of each chunk of a document that occurs more than once."""
 
@@ -82,7 +91,7 @@ def _shared_chunks(docs: DataFrame, definition: str) -> DataFrame:
             coder, out = text_coder(definition), {}
             for text, wanted in zip(block.column("text").to_pylist(), block.column("wanted").to_pylist(), strict=True):
                 data, wanted = (text or "").encode(), set(wanted)
-                out |= {d: zlib.compress(coder.encode(data[a:b].decode())) for a, b, d in chunks(data) if d in wanted and d not in out}
+                out |= {d: _compressed(coder.encode(data[a:b].decode())) for a, b, d in chunks(data) if d in wanted and d not in out}
             yield pa.RecordBatch.from_arrays([pa.array(list(out), pa.binary()), pa.array(list(out.values()), pa.binary())], ["digest", "ids"])
 
     held = cut_lineage(docs.mapInArrow(find, "digest binary, doc long, times long"))
@@ -110,7 +119,7 @@ def encode_documents(docs: DataFrame, definition: str, doc_id: str = "doc_id", t
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             out = []
             for doc, content, known in zip(*(block.column(c).to_pylist() for c in ("doc", "text", "known")), strict=True):
-                ids = _encoded(content or "", {k["digest"]: zlib.decompress(k["ids"]) for k in known or []}, definition)
+                ids = _encoded(content or "", {k["digest"]: _restored(k["ids"]) for k in known or []}, definition)
                 decoded = text_coder(definition).decode(ids).encode()
                 doc = None if doc == NO_ID else doc
                 out.append((doc, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), ids))
