@@ -109,9 +109,9 @@ def line_key(line: Column) -> Column:
 def _lines(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
     """Each line with a word of each document with its characters and the document's signature.
 
-    The signature is the smallest line hash of a document. Copies and near
-    copies mostly share it, so a widely copied article counts as one document
-    and its lines aren't mistaken for boilerplate.
+    The signature is a hash of the document's whole set of lines. Only copies
+    share it, so a copied article counts as one document and its lines aren't
+    mistaken for boilerplate, while pages that differ in any line all count.
     """
     held = F.transform(
         F.filter(F.split(F.col(text), "\n", -1), _has_word),
@@ -120,8 +120,8 @@ def _lines(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
     signed = _let(
         held,
         lambda rows: _let(
-            F.array_min(rows["line"]),
-            lambda least: F.transform(rows, lambda row: F.struct(row["line"], row["chars"], least.alias("signature"))),
+            F.xxhash64(F.sort_array(F.array_distinct(rows["line"]))),
+            lambda whole: F.transform(rows, lambda row: F.struct(row["line"], row["chars"], whole.alias("signature"))),
         ),
     )
     # An outer explode: the plain one would also evaluate the array in a filter before it.
@@ -139,7 +139,7 @@ def frequent_lines(
     max_documents: int = MAX_LINE_DOCUMENTS,
     max_share: float = MAX_LINE_SHARE,
 ) -> DataFrame:
-    """``host, line`` of the lines that more unrelated documents of a host hold than both limits allow."""
+    """``host, line`` of the lines that more different documents of a host hold than both limits allow."""
     per_host = docs.groupBy(F.coalesce(F.col(host), F.lit("")).alias("host")).agg(F.count("*").alias("documents"))
     found = lines.select("host", "line", "signature").distinct().groupBy("host", "line").agg(F.count("*").alias("found"))
     return (

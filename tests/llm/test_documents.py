@@ -73,6 +73,15 @@ def test_lines_common_to_a_host_are_removed(spark):
     assert not verdicts[99].kept and all(verdicts[n].kept and verdicts[n].share_left < 1 for n in range(30))
 
 
+def test_pages_of_mostly_shared_lines_count_one_by_one(spark):
+    shared = "\n".join(prose(12) for _ in range(10))
+    rows = [(n, f"{shared}\n{prose(5)}", None, "h", 1, None, None) for n in range(120)]
+    rows += [(n, prose(40), None, "h", 1, None, None) for n in range(120, 200)]
+    copies = [(n, BASE, None, "copied", 1, None, None) for n in range(200, 400)]
+    kept = {r.doc_id: r.kept for r in line_quality.judge_documents(spark.createDataFrame(rows + copies, SCHEMA)).collect()}
+    assert [n for n in sorted(kept) if not kept[n]] == list(range(120))
+
+
 def test_tokens_and_packing_are_exact(docs):
     plain = Tokenizer.from_str(tokenizer_json())
     ids = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in TEXTS]
