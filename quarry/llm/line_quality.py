@@ -21,10 +21,10 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 
-#: A line is boilerplate of its host if more than this many unrelated documents hold it, and more
-#: than this share of the host's documents.
-MAX_LINE_DOCUMENTS = 100
+#: A line is boilerplate of its host if more than this share of the host's documents hold it. The
+#: number only keeps a few chance repeats on a small host from counting.
 MAX_LINE_SHARE = 0.01
+MAX_LINE_DOCUMENTS = 4
 #: A document is depleted if less than this share of its characters is left without such lines.
 MIN_SHARE_LEFT = 0.3
 

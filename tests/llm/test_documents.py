@@ -73,6 +73,12 @@ def test_lines_common_to_a_host_are_removed(spark):
     assert not verdicts[99].kept and all(verdicts[n].kept and verdicts[n].share_left < 1 for n in range(30))
 
 
+def test_small_hosts_are_cleaned_too(spark):
+    rows = [(n, f"{prose(40)}\nAccept all our cookies" + "\nSeen by chance" * (n < 4), None, "h", 1, None, None) for n in range(30)]
+    cleaned = line_quality.keep_good_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in cleaned} == {n: text.replace("\nAccept all our cookies", "") for n, text, *_ in rows}
+
+
 def test_pages_of_mostly_shared_lines_count_one_by_one(spark):
     shared = "\n".join(prose(12) for _ in range(10))
     rows = [(n, f"{shared}\n{prose(5)}", None, "h", 1, None, None) for n in range(120)]
