@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.blocks import text_blocks
 from quarry.llm.components import connected_components
-from quarry.sources.tables import cut_lineage, table_path
+from quarry.sources.tables import cut_lineage, fresh_dir, table_path, write_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -182,9 +182,17 @@ def group_by_fingerprint(
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of ``group_by_fingerprint``, with all its columns: that with the smallest id."""
-    kept = group_by_fingerprint(docs, doc_id, text).filter("doc_id = component_id").select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept.distinct(), F.col(doc_id) == F.col("__kept"), "left_semi").dropDuplicates([doc_id])
+    """One document of each group of near copies, with all its columns: that with the smallest id.
+
+    Rows are told apart by a number of their own, so documents without an id
+    and different texts with the same id stay as well. The numbers are written
+    out with the documents, because they may differ when worked out again.
+    """
+    numbered = write_table(docs.withColumn("__row", F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, "numbered_documents"))
+    groups = group_by_fingerprint(numbered, "__row", text).select(F.col("doc_id").alias("__row"), "component_id")
+    rank = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("__row").alias("row"))
+    first = groups.join(numbered.select("__row", rank.alias("rank")), "__row").groupBy("component_id").agg(F.min("rank").alias("rank"))
+    return numbered.join(first.select(F.col("rank.row").alias("__row")), "__row", "left_semi").select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,13 @@ def test_copies_share_a_group(docs):
     assert groups[4].fingerprint == "0" * 16 and groups[11].component_id == 11
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    first, second, third = prose(80), prose(80), prose(80)
+    rows = [(None, first), (None, first), (None, second), (7, third), (7, BASE), (3, BASE), (None, BASE)]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(0, first), (0, second), (7, third), (3, BASE)])
+
+
 def test_languages_are_told_apart(spark):
     forms = {"aa": ["tak", "mok", "rikat"], "bb": ["élu", "vaine", "soué"]}
     rows = [(n, " ".join(RANDOM.choices(forms[k], k=30)), k) for n in range(60) for k in forms]
