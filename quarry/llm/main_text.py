@@ -157,7 +157,7 @@ def best_container(root: Node) -> Node:
 
 
 def extract(html: str | None, path: str | None = None) -> str:
-    """Text blocks within the containers at ``path``, or within the page's best one if it has none there."""
+    """Text blocks within the containers at ``path``, or within the page's best one if those lack most of its text."""
     blocks, root = parse(html or "")
     spans, waiting = [], [root]
     while waiting:
@@ -166,8 +166,9 @@ def extract(html: str | None, path: str | None = None) -> str:
             spans.append((node.first, node.last))
         else:
             waiting += node.inner
-    if not spans:
-        best = best_container(root)
+    best = best_container(root)
+    shared = sum(len(block) for first, last in spans for block in blocks[max(first, best.first) : min(last, best.last)])
+    if 2 * shared <= best.chars:
         spans = [(best.first, best.last)]
     return "\n".join(block for first, last in sorted(spans) for block in blocks[first:last])
 

@@ -18,6 +18,14 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert found == {**{n: f"Head <{n}>\nFirst line bold\nSecond & last" for n in range(3)}, 7: "", 8: ""}
 
 
+def test_pages_of_another_layout_keep_their_article(spark):
+    article = "<p>" + "A long sentence of the article. " * 20
+    usual, other = f"<body><div>{article}</div></body>", f'<body><div>Short intro</div><div class="post">{article}</div></body>'
+    pages = [(n, "http://a.example/", usual) for n in range(3)] + [(3, "http://a.example/", other)]
+    found = main_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {("A long sentence of the article. " * 20).strip()}
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "http://WWW.Example.com/en/1": ("www.example.com/en/", "allow"), "http://a.example.com/en/": ("example.com/en/", "block"),
