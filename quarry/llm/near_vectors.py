@@ -15,8 +15,6 @@ MIN_COSINE = 0.9
 SAMPLE = 20_000
 #: Vectors per cell aimed at, the most cells that each task holds, and rounds of fitting.
 CELL_VECTORS, MAX_CELLS, ROUNDS = 1_000, 4_096, 8
-#: Nearest cells that a vector is compared in. Neighbours are found if they share one of them.
-CELLS_EACH = 4
 #: Vectors per side of one product, so that a cell of any size is worked through in bounded blocks.
 BLOCK = 1_024
 SEED = 7
@@ -54,8 +52,27 @@ def fit_cells(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
-def assign_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """``vec_id, unit, cells`` of each distinct usable vector: its direction and its nearest cells, in order of number."""
+def reached_cells(units: np.ndarray, centres: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest cell of each vector, and which cells may be the nearest of a vector within ``min_cosine`` of it.
+
+    Two cells meet in the plane halfway between their centres. A neighbour in
+    another cell lies beyond that plane, so the angle to the plane is no larger
+    than the angle to the neighbour.
+    """
+    near = units @ centres.T
+    home = near.argmax(axis=1)
+    norms = (centres * centres).sum(axis=1)
+    apart = np.sqrt(np.maximum(norms[home][:, None] + norms - 2 * centres[home] @ centres.T, 0))
+    sine = np.sqrt(1 - max(min_cosine, 0) ** 2)
+    return home, near[np.arange(len(units)), home][:, None] - near <= apart * sine + 1e-7
+
+
+def assign_cells(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
+    """``vec_id, unit, home, cells`` of each distinct usable vector: its direction, its nearest cell and those to compare it in.
+
+    These are the nearest cell and the reached ones with a smaller number, so
+    that two neighbours meet in exactly one cell, the nearest one of either.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def run(batches):
@@ -64,36 +81,33 @@ def assign_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
             units, rows = unit_vectors(batch.column("embedding").to_pylist())
             if not len(rows) or units.shape[1] != centres.shape[1]:
                 continue
-            each = min(CELLS_EACH, len(centres))
-            cells = np.sort(np.argpartition(-(units @ centres.T), each - 1, axis=1)[:, :each], axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("vec_id").take(pa.array(rows)),
-                    pa.array([unit.tobytes() for unit in units], pa.binary()),
-                    pa.array(cells.astype(np.int32).tolist(), pa.list_(pa.int32())),
-                ],
-                ["vec_id", "unit", "cells"],
-            )
-
-    return vectors.mapInArrow(run, "vec_id long, unit binary, cells array<int>")
-
-
-def _compare(left: pa.Table, right: pa.Table, cell: int, same: bool, min_cosine: float) -> pa.Table:
+            for at in range(0, len(rows), BLOCK):
+                part = units[at : at + BLOCK]
+                home, reached = reached_cells(part, centres, min_cosine)
+                cells = [np.flatnonzero(row[: own + 1]) for own, row in zip(home, reached, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("vec_id").take(pa.array(rows[at : at + BLOCK])),
+                        pa.array([unit.tobytes() for unit in part], pa.binary()),
+                        pa.array(home, pa.int64()),
+                        pa.array(cells, pa.list_(pa.int64())),
+                    ],
+                    ["vec_id", "unit", "home", "cells"],
+                )
+
+    return vectors.mapInArrow(run, "vec_id long, unit binary, home long, cells array<long>")
+
+
+def _compare(left: pa.Table, right: pa.Table, same: bool, min_cosine: float) -> pa.Table:
     """Links between two blocks of a cell: per vector their number and one smaller vector of its group here.
 
-    A pair that shares several cells counts in the first of them only. Groups
-    are joined here, so that a block gives one row per vector and not per pair.
+    Groups are joined here, so that a block gives one row per vector and not per pair.
     """
     read = lambda table: np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(table.num_rows, -1)
-    cells = [np.asarray(t.column("cells").combine_chunks().flatten()).reshape(t.num_rows, -1) for t in (left, right)]
     linked = read(left) @ read(right).T >= min_cosine
     if same:
         linked &= np.triu(np.ones_like(linked), 1)
     a, b = np.nonzero(linked)
-    # Both lists are in order, so the first shared cell is the smallest.
-    common = cells[0][a][:, :, None] == cells[1][b][:, None, :]
-    first = np.where(common.any(axis=2), cells[0][a], np.iinfo(np.int32).max).min(axis=1) if len(a) else a
-    a, b = a[first == cell], b[first == cell]
     ids = [np.asarray(t.column("vec_id")) for t in (left, right)]
     copies = [np.asarray(t.column("copies")) for t in (left, right)]
     nodes, at = np.unique(np.concatenate((ids[0][a], ids[1][b])), return_inverse=True)
@@ -114,23 +128,27 @@ def _compare(left: pa.Table, right: pa.Table, cell: int, same: bool, min_cosine:
 def compare_cells(assigned: DataFrame, min_cosine: float) -> DataFrame:
     """``a, b, links``: for each vector, links found in one block of a cell, and a member of its group there.
 
-    A cell with many vectors is dealt out to blocks, and each pair of blocks is
-    one group of rows, so no task ever holds more than two blocks.
+    Vectors at home in a cell are compared with each other and with its
+    visitors. Both are dealt out to blocks, and each pair of blocks is one
+    group of rows, so no task ever holds more than two blocks.
     """
-    spread = assigned.select("*", F.explode("cells").alias("cell"))
-    sizes = spread.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    spread = assigned.select("vec_id", "copies", "unit", "home", F.explode("cells").alias("cell")).withColumn("own", F.col("cell") == F.col("home"))
+    blocks_of = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    sizes = spread.groupBy("cell").agg(blocks_of(F.col("own")).alias("homes"), blocks_of(~F.col("own")).alias("visits")).filter("homes > 0")
+    dealt = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+    last = F.col("homes") + F.when(F.col("own"), F.col("visits")).otherwise(0) - 1
     blocks = (
         spread.join(sizes, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("vec_id", "copies", "unit", "cells", "cell", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .withColumn("block", F.when(F.col("own"), dealt("homes")).otherwise(F.col("homes") + dealt("visits")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .select("vec_id", "copies", "unit", "cell", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
 
     def run(key, table):
-        cell, i, j = (value.as_py() for value in key)
+        _, i, j = (value.as_py() for value in key)
         mine = pa.compute.equal(table.column("block"), i)
         left = table.filter(mine)
-        return _compare(left, left if i == j else table.filter(pa.compute.invert(mine)), cell, i == j, min_cosine)
+        return _compare(left, left if i == j else table.filter(pa.compute.invert(mine)), i == j, min_cosine)
 
     return blocks.groupBy("cell", "i", "j").applyInArrow(run, "a long, b long, links long")
 
@@ -157,7 +175,7 @@ def group_near_vectors(
     if not len(units):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     centres = fit_cells(units, int(np.clip(total // CELL_VECTORS, 1, min(MAX_CELLS, len(units)))))
-    assigned = assign_cells(distinct, centres).join(distinct.select("vec_id", "digest", "copies"), "vec_id")
+    assigned = assign_cells(distinct, centres, min_cosine).join(distinct.select("vec_id", "digest", "copies"), "vec_id")
     assigned = write_table(assigned, fresh_dir(spark, "vector_cells"))
     found = write_table(compare_cells(assigned, min_cosine), fresh_dir(spark, "vector_links"))
     components = connected_components(found.select("a", "b"))

@@ -68,3 +68,15 @@ def test_near_vectors_equal_all_pairs(spark):
     np.fill_diagonal(linked, False)
     assert [found[n].n_links for n in range(len(vectors))] == linked.sum(axis=1).tolist()
     assert all(found[n].n_links == 0 and found[n].kept for n in range(900, 905))
+
+
+def test_neighbours_across_many_cells_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 5)
+    monkeypatch.setattr(near_vectors, "SAMPLE", 300)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(500, 16))
+    vectors = np.concatenate([centres + rng.normal(size=centres.shape) * s for s in (0.2, 0.3, 0.4)])
+    given = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors.group_near_vectors(given).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [found[n] for n in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
