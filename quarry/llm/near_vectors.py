@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +22,24 @@ BLOCK = 1_024
 SEED = 7
 
 
-def unit_vectors(vectors: list[list[float] | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of length one in double precision and their row numbers, without null, zero and non-finite ones.
+def unit_vectors(vectors: list[list[float] | None]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per number of components: vectors of length one in double precision, and their row numbers.
 
-    Vectors whose number of components differs from the first usable one are left out too.
+    Null, zero and non-finite vectors are left out.
     """
-    kept, rows, size = [], [], None
+    kept = defaultdict(lambda: ([], []))
     for row, vector in enumerate(vectors):
         if vector is None or not len(vector) or any(x is None for x in vector):
             continue
         values = np.asarray(vector, dtype=np.float64)
         largest = np.abs(values).max()
-        if not np.isfinite(largest) or largest == 0 or len(values) != (size or len(values)):
+        if not np.isfinite(largest) or largest == 0:
             continue
-        values, size = values / largest, len(values)
-        kept.append(values / np.sqrt(values @ values))
+        values = values / largest
+        units, rows = kept[len(values)]
+        units.append(values / np.sqrt(values @ values))
         rows.append(row)
-    return np.array(kept).reshape(len(kept), size or 0), np.array(rows, dtype=np.int64)
+    return {size: (np.array(units), np.array(rows, dtype=np.int64)) for size, (units, rows) in kept.items()}
 
 
 def fit_cells(sample: np.ndarray, cells: int) -> np.ndarray:
@@ -67,33 +70,33 @@ def reached_cells(units: np.ndarray, centres: np.ndarray, min_cosine: float) ->
     return home, near[np.arange(len(units)), home][:, None] - near <= apart * sine + 1e-7
 
 
-def assign_cells(vectors: DataFrame, centres: np.ndarray, min_cosine: float) -> DataFrame:
+def assign_cells(vectors: DataFrame, centres: dict[int, np.ndarray], min_cosine: float) -> DataFrame:
     """``vec_id, unit, home, cells`` of each distinct usable vector: its direction, its nearest cell and those to compare it in.
 
     These are the nearest cell and the reached ones with a smaller number, so
     that two neighbours meet in exactly one cell, the nearest one of either.
+    Each number of components has cells of its own, and just one if it has no
+    centres.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def run(batches):
         for batch in batches:
-            centres = shared.value
-            units, rows = unit_vectors(batch.column("embedding").to_pylist())
-            if not len(rows) or units.shape[1] != centres.shape[1]:
-                continue
-            for at in range(0, len(rows), BLOCK):
-                part = units[at : at + BLOCK]
-                home, reached = reached_cells(part, centres, min_cosine)
-                cells = [np.flatnonzero(row[: own + 1]) for own, row in zip(home, reached, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("vec_id").take(pa.array(rows[at : at + BLOCK])),
-                        pa.array([unit.tobytes() for unit in part], pa.binary()),
-                        pa.array(home, pa.int64()),
-                        pa.array(cells, pa.list_(pa.int64())),
-                    ],
-                    ["vec_id", "unit", "home", "cells"],
-                )
+            for size, (units, rows) in unit_vectors(batch.column("embedding").to_pylist()).items():
+                centres, first = shared.value.get(size, np.zeros((1, size))), size * MAX_CELLS
+                for at in range(0, len(rows), BLOCK):
+                    part = units[at : at + BLOCK]
+                    home, reached = reached_cells(part, centres, min_cosine)
+                    cells = [first + np.flatnonzero(row[: own + 1]) for own, row in zip(home, reached, strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column("vec_id").take(pa.array(rows[at : at + BLOCK])),
+                            pa.array([unit.tobytes() for unit in part], pa.binary()),
+                            pa.array(first + home, pa.int64()),
+                            pa.array(cells, pa.list_(pa.int64())),
+                        ],
+                        ["vec_id", "unit", "home", "cells"],
+                    )
 
     return vectors.mapInArrow(run, "vec_id long, unit binary, home long, cells array<long>")
 
@@ -162,7 +165,8 @@ def group_near_vectors(
     columns. ``component_id`` is the smallest id reachable over links and
     ``kept`` marks that one vector. Equal vectors are compared once and count
     as often as they occur. Null and zero vectors and those with a null or
-    non-finite component have no links. Ids should be unique.
+    non-finite component have no links, and vectors are only linked to those
+    with as many components. Ids should be unique.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"))
@@ -171,10 +175,10 @@ def group_near_vectors(
     distinct = usable.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     total = usable.count()
     sample = usable.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
-    units, _ = unit_vectors(sample.column("embedding").to_pylist())
-    if not len(units):
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    centres = fit_cells(units, int(np.clip(total // CELL_VECTORS, 1, min(MAX_CELLS, len(units)))))
+    centres = {}
+    for size, (units, _) in unit_vectors(sample.column("embedding").to_pylist()).items():
+        cells = total * len(units) // (sample.num_rows * CELL_VECTORS)
+        centres[size] = fit_cells(units, int(np.clip(cells, 1, min(MAX_CELLS, len(units)))))
     assigned = assign_cells(distinct, centres, min_cosine).join(distinct.select("vec_id", "digest", "copies"), "vec_id")
     assigned = write_table(assigned, fresh_dir(spark, "vector_cells"))
     found = write_table(compare_cells(assigned, min_cosine), fresh_dir(spark, "vector_links"))

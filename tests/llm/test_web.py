@@ -80,3 +80,10 @@ def test_neighbours_across_many_cells_are_found(spark, monkeypatch):
     found = {r.vec_id: r.n_links for r in near_vectors.group_near_vectors(given).collect()}
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert [found[n] for n in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_vectors_of_another_length_cost_no_links(spark):
+    rows = [(0, [1.0] * 3), (1, [1.0] * 3 + [0.9]), (2, [1.0] * 4), (3, [1.0, 1.0, 0.9]), (4, [1.0, 0.9, 1.0, 1.0])]
+    given = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.group_near_vectors(given).collect()}
+    assert found == {0: (1, 0), 3: (1, 0), 1: (2, 1), 2: (2, 1), 4: (2, 1)}
