@@ -16,13 +16,16 @@ document starts in this file, and the end of the last one.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.blocks import text_blocks
-from quarry.llm.tokens import tokenizer_json
+from quarry.llm.tokens import byte_letters, tokenizer_json
 from quarry.sources.tables import fresh_dir, table_path, write_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -140,28 +143,59 @@ class TokenFile:
 
 
 class WordCoder:
-    """Ids of texts for tokenizers that drop white space, so that a word has the same ids wherever it stands."""
+    """Ids of texts for lower-casing BPE tokenizers that mark the ends of words and drop white space.
+
+    A word has the same ids wherever it stands, so each different word is
+    encoded once. Words of Latin letters go through tiktoken, which merges
+    several times faster than the tokenizers library; a space stands for the end
+    of a word there, since no word holds one.
+    """
+
+    #: Words that lower-casing and composing characters leave within these letters, and how they are split.
+    LATIN = re.compile(r"(?!.*<\|)[\x21-\x7e\u00c0-\u017f]+")
+    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u017f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u017f]+")
+    #: Parts the words of a list; no word holds a line end.
+    BETWEEN = "\n "
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
-        if self._encoded([b"a \n b"])[0] != b"".join(self._encoded([b"a", b"b"])):
+        if self._plain(["a \n b"])[0] != b"".join(self._plain(["a", "b"])):
             raise ValueError("the tokenizer keeps white space")
-
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace") for text in texts], add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        parts, letters = json.loads(definition), byte_letters()
+        added, end = {token["content"] for token in parts["added_tokens"]}, parts["model"]["end_of_word_suffix"]
+        ranks = {
+            bytes(letters[c] for c in token.removesuffix(end)) + b" " * token.endswith(end): number
+            for token, number in parts["model"]["vocab"].items()
+            if token not in added
+        }
+        self.latin = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.between = ranks[self.BETWEEN.encode()]
+
+    def _plain(self, words: list[str]) -> list[bytes]:
+        return [np.array(one.ids, "<u4").tobytes() for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _quick(self, words: list[str]) -> list[bytes]:
+        split = self.BETWEEN.join("".join([f"{piece} " for piece in self.PIECES.findall(word.lower())]) for word in words)
+        ids = self.latin.encode_to_numpy(split, disallowed_special=()).astype("<u4")
+        cuts = np.flatnonzero(ids == self.between)
+        data, begins, ends = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
+        return [data[a:b] for a, b in zip(begins, ends, strict=True)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = {word: word.decode("utf-8", "replace") for word in words}
+        latin = [word for word, text in texts.items() if self.LATIN.fullmatch(text)]
+        self.known |= zip(latin, self._quick([texts.pop(word) for word in latin]) if latin else [], strict=True)
+        self.known |= zip(texts, self._plain(list(texts.values())), strict=True)
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [(text or b"").split() for text in texts]
-        words = {word for text in split for word in text}
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        new = [word for word in words if word not in self.known]
-        self.known |= zip(new, self._encoded(new), strict=True)
+        self._learn([word for word in {word for words in split for word in words} if word not in self.known])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -22,7 +22,7 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
     Visible Latin-1 characters stand for themselves, the characters from 256
@@ -38,7 +38,7 @@ class TextCoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        parts, letters = json.loads(definition), _byte_letters()
+        parts, letters = json.loads(definition), byte_letters()
         added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): n for t, n in parts["model"]["vocab"].items() if t not in added}
         self.encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)

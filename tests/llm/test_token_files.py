@@ -64,6 +64,14 @@ def test_documents_equal_the_tokenizers_library(spark, tmp_path, definition, mon
     assert len(found) == len(rows)
 
 
+def test_quick_words_equal_the_tokenizers_library(definition):
+    rng = random.Random(8)
+    letters = [*map(chr, range(0x21, 0x7F)), *map(chr, range(0xC0, 0x180))]
+    words = ["".join(rng.choices(rng.choice([letters, letters[:94], "etaoinshr'd"]), k=rng.randint(1, 20))) for _ in range(20_000)]
+    coder = token_files.WordCoder(definition)
+    assert coder.encode([word.encode() for word in words]) == coder._plain(words)
+
+
 def test_repeated_and_missing_ids_and_empty_tables(spark, tmp_path, definition):
     rows = [(None, "b"), (None, None), (3, "a a"), (3, "a a"), (3, "b"), (-4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
