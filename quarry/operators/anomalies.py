@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.history import WRITE_OPS, committed_at, finishes, read_rows, same_version
+from quarry.operators.history import WRITE_OPS, committed_at, finishes, read_rows, same_version, version_at_read
 from quarry.operators.timeline import interval_join, seconds_between
 from quarry.sources.tables import cut_lineage
 
@@ -119,6 +119,52 @@ def phantom_reads(log: DataFrame) -> DataFrame:
     return kept.select("txn_id", "table_name", "predicate", "first_stmt", "second_stmt", "row_key")
 
 
+def lost_updates(log: DataFrame) -> DataFrame:
+    """Committed updates that overwrote another transaction's change, made since they read the row.
+
+    Each update is matched with the last read of the row by its own
+    transaction, in a window over that transaction's rows only. Another
+    transaction's change is lost when it was committed between the two and
+    differs from what was read. Those commits are instants within the span from
+    read to update, so an interval join finds them, and the updates and commits
+    of a hot row don't all meet. A transaction's own earlier write since the
+    read means that it knew the row as it was then, and there is no finding.
+    """
+    key = ["txn_id", "table_name", "row_key"]
+    commits = finishes(log).where(F.col("commit_ts").isNotNull()).select("txn_id", "commit_ts")
+    rows = log.where(F.col("row_key").isNotNull() & F.col("table_name").isNotNull())
+    moment = F.struct("end_ts", "stmt_id")
+    version = F.struct("name", "quantity")
+    writes = rows.where(F.col("op").isin(*WRITE_OPS)).select(*key, "op", "stmt_id", "start_ts", "end_ts", "name", "quantity").dropDuplicates()
+    earlier = Window.partitionBy(*key).orderBy("end_ts", "stmt_id")
+    updates = writes.withColumn("own_before", F.lag(moment).over(earlier)).where("op = 'UPDATE'")
+    # Reads up to the start of an update come before it, those at the same instant included.
+    reads = read_rows(rows).select(*key, F.col("end_ts").alias("at"), F.lit(0).alias("kind"), F.struct(moment.alias("moment"), version.alias("v")).alias("read"))
+    events = reads.unionByName(
+        updates.select(*key, F.col("start_ts").alias("at"), F.lit(1).alias("kind"), "stmt_id", "end_ts", "quantity", "own_before"), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(*key).orderBy("at", "kind").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = events.withColumn("seen", F.max("read").over(so_far)).where((F.col("kind") == 1) & F.col("seen").isNotNull())
+    open_to_loss = (
+        known.where(F.col("own_before").isNull() | (F.col("own_before") <= F.col("seen.moment")))
+        .join(commits.select("txn_id"), "txn_id", "left_semi")
+        .select("stmt_id", *key, "end_ts", "quantity", F.col("seen.moment.stmt_id").alias("read_stmt"), F.col("seen.moment.end_ts").alias("read_ts"), F.col("seen.v").alias("read"))
+    )
+    changes = (
+        writes.groupBy(F.col("txn_id").alias("other_txn"), "table_name", "row_key")
+        .agg(F.max_by(version, moment).alias("change"))
+        .join(commits.select(F.col("txn_id").alias("other_txn"), "commit_ts"), "other_txn")
+    )
+    pairs = interval_join(changes, open_to_loss, ["table_name", "row_key"], "commit_ts", "read_ts", "end_ts").where(
+        (F.col("read_ts") < F.col("commit_ts")) & (F.col("commit_ts") <= F.col("end_ts")) & (F.col("other_txn") != F.col("txn_id"))
+        & ~same_version(F.col("read.name"), F.col("read.quantity"), F.col("change"))
+    )
+    return pairs.select(
+        "stmt_id", "txn_id", "table_name", "row_key", F.col("quantity").alias("new_quantity"), "read_stmt",
+        F.col("read.quantity").alias("read_quantity"), "other_txn", F.col("change.quantity").alias("lost_quantity"),
+    )
+
+
 def statements_of(log: DataFrame, op: str) -> DataFrame:
     """One row per statement of kind ``op``: its transaction, table, times and status."""
     return log.where(F.col("op") == op).groupBy("stmt_id").agg(
@@ -200,6 +246,40 @@ def blocked_reads(
     return found.dropDuplicates(["stmt_id", "blocker_txn"])
 
 
+def versioning_impact(widgets: DataFrame, log: DataFrame) -> DataFrame:
+    """What row-versioned reads would change, per table with reads at level 2 (ReadCommitted).
+
+    Such reads would return the values committed at their start and never
+    wait. Waits and changed values are each reduced to one row per statement
+    before they meet, so a read with several blockers counts once, with its
+    longest wait. A value that the reading transaction wrote itself stays.
+    """
+    log = log.where((F.col("op") != "READ") | (F.col("level") == 2))
+    reads = statements_of(log, "READ").where(F.col("table_name").isNotNull())
+    waits = blocked_reads(log).groupBy("stmt_id").agg(F.max("wait_s").alias("wait_s"))
+    own = (
+        log.where(F.col("op").isin(*WRITE_OPS) & F.col("row_key").isNotNull())
+        .groupBy("txn_id", "table_name", "row_key")
+        .agg(F.min("end_ts").alias("own_first"))
+    )
+    changed = (
+        version_at_read(widgets, log).where("differs").select("stmt_id", "txn_id", "table_name", "row_key")
+        .join(reads.select("stmt_id", "s_end"), "stmt_id")
+        .join(own, ["txn_id", "table_name", "row_key"], "left")
+        .where(F.col("own_first").isNull() | (F.col("own_first") > F.col("s_end")))
+        .select("stmt_id", F.lit(True).alias("changed")).distinct()
+    )
+    waiting = F.col("wait_s").isNotNull()
+    micros = F.sum(F.round(F.col("wait_s") * 1_000_000).cast("long"))
+    return reads.join(waits, "stmt_id", "left").join(changed, "stmt_id", "left").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("reads"),
+        F.count_if(waiting).alias("waiting_reads"),
+        F.count_if(waiting & F.col("timed_out")).alias("timeouts"),
+        F.coalesce(micros / F.lit(1_000_000.0), F.lit(0.0)).alias("wait_saved_s"),
+        F.count_if("changed").alias("changed_reads"),
+    )
+
+
 def blocked_inserts(log: DataFrame) -> DataFrame:
     """Inserts that waited on an open serializable reader of the same table.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.sqltext import statement_template
+
 
 def adhoc_plan_count(cached_plans: DataFrame) -> DataFrame:
     """Ad hoc plans per snapshot; a snapshot without any counts 0."""
@@ -51,3 +53,22 @@ def plan_history(cached_plans: DataFrame, plan_text: DataFrame) -> DataFrame:
     texts = plan_text.select(F.col("plan_handle").alias("_h"), "dbid", "text")
     joined = cached_plans.join(texts, cached_plans["plan_handle"] == texts["_h"], "left")
     return joined.select(*cached_plans.columns, "dbid", "text")
+
+
+def plan_savings(cached_plans: DataFrame, plan_text: DataFrame) -> DataFrame:
+    """Per snapshot and statement template: ad hoc plans, their memory, and what one parameterized plan would free.
+
+    One plan of each template stays, the largest. Texts are reduced to templates
+    before the join, so long literals aren't shuffled. Plans without a text
+    form one row per snapshot, for which nothing is known to be reclaimable.
+    """
+    plans = cached_plans.where(F.col("objtype") == F.lit("Adhoc"))
+    templates = plan_text.select("plan_handle", statement_template(F.col("text")).alias("template"))
+    size = F.col("size_in_bytes").cast("long")
+    return plans.join(templates, "plan_handle", "left").groupBy("snapshot_ts", "template").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.count_if(F.col("usecounts") == 1).alias("single_use_plans"),
+        F.sum(F.col("usecounts").cast("long")).alias("uses"),
+        F.sum(size).alias("bytes"),
+        F.when(F.col("template").isNotNull(), F.sum(size) - F.max(size)).alias("reclaimable_bytes"),
+    )

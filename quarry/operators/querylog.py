@@ -9,7 +9,7 @@ company is sent by a tenth of all calls) when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.sqltext import (
@@ -19,6 +19,7 @@ from quarry.functions.sqltext import (
     statement_fingerprint,
     statement_template,
 )
+from quarry.operators.timeline import carry
 
 # Procedure names as logged by the host.
 EMAIL_PROC = "dbo.FindCustomerByEmail"
@@ -205,6 +206,30 @@ def sniffing_risk(calls: DataFrame, customers: DataFrame, proc: str = COMPANY_PR
     )
 
 
+def sniffing_cost(calls: DataFrame, customers: DataFrame, proc: str = COMPANY_PROC, ratio: float = 10) -> DataFrame:
+    """Per argument of ``proc``: how long calls took whose plan fitted, and those whose plan didn't.
+
+    A plan misfits a call when it was compiled for an argument that matches
+    ``ratio`` times as many or as few rows. NULL is an argument of its own.
+    """
+    misfit = F.coalesce(sniffing_flag(ratio), F.lit(False))
+
+    def average_ms(rows) -> Column:
+        # Durations are whole microseconds: added as integers, they give one average in any order.
+        micros = F.when(rows, F.round(F.col("duration_ms") * 1000).cast("long"))
+        return F.sum(micros) / F.count(micros) / F.lit(1000.0)
+
+    judged = sniffing_candidates(calls, customers, proc).withColumn("misfit", misfit)
+    costs = judged.groupBy("param_value").agg(
+        F.max("n").alias("n"),
+        F.count_if(~F.col("misfit")).alias("fitting_calls"),
+        average_ms(~F.col("misfit")).alias("fitting_avg_ms"),
+        F.count_if("misfit").alias("misfit_calls"),
+        average_ms(F.col("misfit")).alias("misfit_avg_ms"),
+    )
+    return costs.withColumn("slowdown", F.try_divide("misfit_avg_ms", "fitting_avg_ms"))
+
+
 def audit_flags(
     calls: DataFrame, customers: DataFrame, procedures: DataFrame, proc: str = COMPANY_PROC, ratio: float = 10
 ) -> DataFrame:
@@ -243,6 +268,28 @@ def audit_flags(
     return flagged
 
 
+def injection_incidents(flags: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """Suspicious procedure calls grouped into incidents: a pause of more than ``gap_minutes`` ends one.
+
+    ``flags`` comes from ``audit_flags``. The call before each one and the start
+    of its incident are carried along the session in time buckets, so a session
+    that sends a large share of all calls isn't sorted in one task.
+    """
+    suspicious = flags.where(F.col("proc_name").isNotNull() & (F.col("injection") | F.col("overfetch")))
+    rows = suspicious.select("session_id", "ts", "call_id", "overfetch", "excess_rows")
+    order = ["ts", "call_id"]
+    rows = carry(rows, ["session_id"], "ts", order, F.col("ts"), "previous_ts", include_current=False)
+    pause = F.timestamp_diff("MICROSECOND", F.col("previous_ts"), F.col("ts"))
+    opens = F.col("previous_ts").isNull() | (pause > F.lit(int(gap_minutes * 60_000_000)))
+    rows = carry(rows, ["session_id"], "ts", order, F.when(opens, F.col("ts")), "start_ts")
+    return rows.groupBy("session_id", "start_ts").agg(
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if("overfetch").alias("leaking_calls"),
+        F.coalesce(F.sum("excess_rows"), F.lit(0)).cast("long").alias("leaked_rows"),
+    )
+
+
 def rendered_statements(calls: DataFrame, procs=(EMAIL_PROC, SAFE_EMAIL_PROC)) -> DataFrame:
     """The text the concatenating procedure would build from each call's argument."""
     return calls.where(F.col("proc_name").isin(*procs)).select(

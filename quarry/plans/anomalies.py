@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import anomalies as A
 from quarry.operators.timeline import hour_of
-from quarry.plans.history import widgets
+from quarry.plans.history import VERSION_AT_READ_STATEMENT_SQL, widgets
 from quarry.sources.tables import fresh_dir, read_table, write_table
 
 
@@ -280,3 +280,51 @@ SELECT w.table_name, date_trunc('hour', s.start_ts) AS hour,
        sum(CAST(round(wait_s * 1000000) AS BIGINT)) / 1e6 AS total_wait_s, max(wait_s) AS max_wait_s
 FROM w JOIN s ON s.stmt_id = w.stmt_id GROUP BY 1, 2
 """
+
+
+def lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates that overwrote another transaction's committed change, made since they had read the row."""
+    return A.lost_updates(txn_log(spark, data_dir))
+
+
+LOST_UPDATES_SQL = f"""
+WITH {_BASE_CTES},
+rw AS (SELECT * FROM l WHERE table_name IS NOT NULL AND row_key IS NOT NULL),
+w AS (SELECT * FROM rw WHERE op IN ('INSERT', 'UPDATE')),
+u AS (SELECT w.*, r.stmt_id AS read_stmt, r.end_ts AS read_ts, r.name AS read_name, r.quantity AS read_quantity
+      FROM w JOIN rw r ON r.txn_id = w.txn_id AND r.table_name = w.table_name AND r.row_key = w.row_key
+                      AND r.op = 'READ' AND r.status = 'OK' AND r.end_ts <= w.start_ts
+      WHERE w.op = 'UPDATE' AND w.txn_id IN (SELECT txn_id FROM c)
+      QUALIFY row_number() OVER (PARTITION BY w.stmt_id, w.table_name, w.row_key ORDER BY r.end_ts DESC, r.stmt_id DESC) = 1),
+k AS (SELECT * FROM u WHERE NOT EXISTS (
+        SELECT 1 FROM w o WHERE o.txn_id = u.txn_id AND o.table_name = u.table_name AND o.row_key = u.row_key
+          AND (o.end_ts, o.stmt_id) > (u.read_ts, u.read_stmt) AND (o.end_ts, o.stmt_id) < (u.end_ts, u.stmt_id))),
+x AS (SELECT w.*, c.commit_ts FROM w JOIN c ON c.txn_id = w.txn_id
+      QUALIFY row_number() OVER (PARTITION BY w.txn_id, w.table_name, w.row_key ORDER BY w.end_ts DESC, w.stmt_id DESC) = 1)
+SELECT k.stmt_id, k.txn_id, k.table_name, k.row_key, k.quantity AS new_quantity, k.read_stmt, k.read_quantity,
+       x.txn_id AS other_txn, x.quantity AS lost_quantity
+FROM k JOIN x ON x.table_name = k.table_name AND x.row_key = k.row_key AND x.txn_id <> k.txn_id
+WHERE k.read_ts < x.commit_ts AND x.commit_ts <= k.end_ts
+  AND (x.name IS DISTINCT FROM k.read_name OR x.quantity IS DISTINCT FROM k.read_quantity)
+"""
+
+
+def row_versioning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What row-versioned reads would change per table: waits that end, time saved, and reads that return other values."""
+    return A.versioning_impact(widgets(spark, data_dir), txn_log(spark, data_dir))
+
+
+ROW_VERSIONING_IMPACT_SQL = f"""
+WITH b AS ({BLOCKED_READS_SQL}), v AS ({VERSION_AT_READ_STATEMENT_SQL}), l AS (SELECT DISTINCT * FROM txn_log),
+r AS (SELECT stmt_id, min(txn_id) AS txn_id, min(table_name) AS table_name, max(end_ts) AS end_ts,
+             bool_or(status = 'TIMEOUT') AS timed_out
+      FROM l WHERE op = 'READ' AND level = 2 AND table_name IS NOT NULL GROUP BY stmt_id),
+w AS (SELECT stmt_id, max(wait_s) AS wait_s FROM b GROUP BY 1),
+ch AS (SELECT DISTINCT v.stmt_id FROM v JOIN r ON r.stmt_id = v.stmt_id
+       WHERE v.differs AND NOT EXISTS (SELECT 1 FROM l o WHERE o.op IN ('INSERT', 'UPDATE') AND o.txn_id = r.txn_id
+         AND o.table_name = v.table_name AND o.row_key = v.row_key AND o.end_ts <= r.end_ts))
+SELECT r.table_name, count(*) AS reads, count(w.stmt_id) AS waiting_reads,
+       count(w.stmt_id) FILTER (WHERE r.timed_out) AS timeouts, coalesce(sum(w.wait_s), 0.0) AS wait_saved_s,
+       count(ch.stmt_id) AS changed_reads
+FROM r LEFT JOIN w ON w.stmt_id = r.stmt_id LEFT JOIN ch ON ch.stmt_id = r.stmt_id GROUP BY r.table_name
+"""

@@ -315,3 +315,30 @@ SELECT customer_id AS CustomerID, first_name AS FirstName, last_name AS LastName
        coalesce(length(company_name) > 128, false) AS company_too_long
 FROM c WHERE customer_id IS NOT NULL AND key_rows = 1
 """
+
+
+def company_lookup_test(spark: SparkSession, data_dir: str, named: bool = True) -> DataFrame:
+    """The parameter-sniffing test: the company lookup called by name for the most frequent and the rarest company.
+
+    Only the two names reach the Spark driver; they are passed on as bound values.
+    """
+    df = customers(spark, data_dir)
+    extremes = key_extremes(group_count(df, "company_name", "n"), "company_name", "n", 1).collect()
+    view = "quarry_customers"
+    df.createOrReplaceTempView(view)
+    lookups.named_lookups(spark, view)
+    companies = {row["side"]: row["company_name"] for row in extremes}
+    found = [
+        lookups.call_company_lookup(spark, companies.get(side), named).select(F.lit(side).alias("side"), *lookups.COMPANY_COLUMNS)
+        for side in ("frequent", "rare")
+    ]
+    return found[0].unionByName(found[1])
+
+
+COMPANY_LOOKUP_TEST_SQL = """
+WITH n AS (SELECT company_name, count(*) AS n FROM customer_directory WHERE company_name IS NOT NULL GROUP BY 1),
+s AS ((SELECT 'frequent' AS side, company_name FROM n ORDER BY n DESC, company_name LIMIT 1)
+      UNION ALL (SELECT 'rare', company_name FROM n ORDER BY n, company_name LIMIT 1))
+SELECT s.side, c.customer_id, c.first_name, c.last_name, c.company_name, c.email_address
+FROM s JOIN customer_directory c ON c.company_name = s.company_name
+"""

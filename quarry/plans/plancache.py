@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import plancache as P
+from quarry.plans.querylog import template_sql
 from quarry.sources.tables import fresh_dir, read_table, write_table
 
 DEFAULT_PATTERN = "FROM Sales.Customer"
@@ -78,3 +79,19 @@ def plan_cache_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 PLAN_CACHE_INGEST_SQL = """
 SELECT p.*, t.dbid, t.text FROM cached_plans p LEFT JOIN plan_text t ON t.plan_handle = p.plan_handle
 """
+
+
+def plan_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory held by ad hoc plans per snapshot and template, and how much one parameterized plan would free."""
+    return P.plan_savings(_plans(spark, data_dir), _texts(spark, data_dir))
+
+
+PLAN_CACHE_SAVINGS_SQL = f"""
+WITH t AS (SELECT plan_handle, {template_sql('text')} AS template FROM plan_text)
+SELECT p.snapshot_ts, t.template, count(*) AS plans, count(*) FILTER (WHERE p.usecounts = 1) AS single_use_plans,
+       CAST(sum(p.usecounts) AS BIGINT) AS uses, CAST(sum(p.size_in_bytes) AS BIGINT) AS bytes,
+       CASE WHEN t.template IS NOT NULL THEN CAST(sum(p.size_in_bytes) - max(p.size_in_bytes) AS BIGINT) END
+         AS reclaimable_bytes
+FROM cached_plans p LEFT JOIN t ON t.plan_handle = p.plan_handle
+WHERE p.objtype = 'Adhoc' GROUP BY p.snapshot_ts, t.template
+"""

@@ -41,7 +41,7 @@ _TEMPLATE = (
 _TAUT = "'(?i)\\bor\\s*(\\d+)\\s*=\\s*(\\d+)'"
 
 
-def _template_sql(col: str) -> str:
+def template_sql(col: str) -> str:
     return _TEMPLATE.format(t=col)
 
 
@@ -52,7 +52,7 @@ def query_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERY_FINGERPRINTS_SQL = f"""
-SELECT call_id, {_template_sql('sql_text')} AS template, md5({_template_sql('sql_text')}) AS fingerprint
+SELECT call_id, {template_sql('sql_text')} AS template, md5({template_sql('sql_text')}) AS fingerprint
 FROM {_CALLS}
 """
 
@@ -66,7 +66,7 @@ def plan_bloat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLAN_BLOAT_REPORT_SQL = f"""
-WITH t AS (SELECT sql_text, {_template_sql('sql_text')} AS template FROM {_CALLS} WHERE sql_text IS NOT NULL)
+WITH t AS (SELECT sql_text, {template_sql('sql_text')} AS template FROM {_CALLS} WHERE sql_text IS NOT NULL)
 SELECT template, md5(template) AS fingerprint, count(*) AS calls, count(DISTINCT sql_text) AS plans,
        count(DISTINCT sql_text) - 1 AS redundant_plans
 FROM t GROUP BY template
@@ -81,7 +81,7 @@ def plan_bloat_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLAN_BLOAT_BY_EPOCH_SQL = f"""
-WITH t AS (SELECT cache_epoch, sql_text, {_template_sql('sql_text')} AS template
+WITH t AS (SELECT cache_epoch, sql_text, {template_sql('sql_text')} AS template
            FROM {_CALLS} WHERE sql_text IS NOT NULL)
 SELECT cache_epoch, template, count(*) AS calls, count(DISTINCT sql_text) AS plans,
        count(DISTINCT sql_text) - 1 AS redundant_plans
@@ -193,7 +193,7 @@ def query_audit_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 QUERY_AUDIT_REPORT_SQL = f"""
 WITH inj AS ({INJECTION_SCAN_SQL}), ovf AS ({OVERFETCH_AUDIT_SQL}), snf AS ({SNIFFING_RISK_SQL}),
 ids AS (SELECT call_id FROM inj UNION SELECT call_id FROM ovf UNION SELECT call_id FROM snf)
-SELECT c.call_id, c.ts, c.proc_name, md5({_template_sql('c.sql_text')}) AS fingerprint,
+SELECT c.call_id, c.ts, c.proc_name, md5({template_sql('c.sql_text')}) AS fingerprint,
        inj.call_id IS NOT NULL AS injection, ovf.call_id IS NOT NULL AS overfetch, ovf.excess_rows,
        snf.call_id IS NOT NULL AS sniffing
 FROM ids JOIN {_CALLS} c ON c.call_id = ids.call_id
@@ -366,3 +366,41 @@ f AS (SELECT call_id, ts, proc_name, param_value,
 SELECT f.*, ovf.call_id IS NOT NULL AS leaked FROM f LEFT JOIN ovf ON ovf.call_id = f.call_id
 WHERE has_tautology OR has_comment
 """
+
+
+def injection_incidents(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Suspicious calls of each session grouped into attack incidents, with what they leaked."""
+    return Q.injection_incidents(Q.audit_flags(*_inputs(spark, data_dir, log)), gap_minutes)
+
+
+INJECTION_INCIDENTS_SQL = f"""
+WITH inj AS ({INJECTION_SCAN_SQL}), ovf AS ({OVERFETCH_AUDIT_SQL}),
+s AS (SELECT c.session_id, c.ts, c.call_id, ovf.excess_rows
+      FROM {_CALLS} c LEFT JOIN inj ON inj.call_id = c.call_id LEFT JOIN ovf ON ovf.call_id = c.call_id
+      WHERE c.proc_name IS NOT NULL AND (inj.call_id IS NOT NULL OR ovf.call_id IS NOT NULL)),
+o AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS opens
+      FROM s WINDOW w AS (PARTITION BY session_id ORDER BY ts, call_id)),
+i AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY session_id ORDER BY ts, call_id
+                                                    ROWS UNBOUNDED PRECEDING) AS incident FROM o)
+SELECT session_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS calls, count(excess_rows) AS leaking_calls,
+       CAST(coalesce(sum(excess_rows), 0) AS BIGINT) AS leaked_rows
+FROM i GROUP BY session_id, incident
+"""
+
+
+def sniffing_cost(spark: SparkSession, data_dir: str, proc: str = Q.COMPANY_PROC, ratio: float = 10) -> DataFrame:
+    """Per company looked up: how long calls took under plans made for a similar and for a very different number of rows."""
+    return Q.sniffing_cost(calls(spark, data_dir), read_table(spark, data_dir, "customer_directory"), proc, ratio)
+
+
+SNIFFING_COST_SQL = f"""
+WITH {_COUNTS}, m AS (SELECT call_id FROM ({_SNIFFING})),
+c AS (SELECT c.param_value, coalesce(co.n, 0) AS n, CAST(round(c.duration_ms * 1000) AS BIGINT) AS us, m.call_id IS NOT NULL AS misfit
+      FROM {_CALLS} c LEFT JOIN co ON co.v = c.param_value LEFT JOIN m ON m.call_id = c.call_id
+      WHERE c.proc_name = 'dbo.ListCustomersByCompany'),
+a AS (SELECT param_value, any_value(n) AS n,
+             count(*) FILTER (WHERE NOT misfit) AS fitting_calls, avg(us) FILTER (WHERE NOT misfit) / 1000 AS fitting_avg_ms,
+             count(*) FILTER (WHERE misfit) AS misfit_calls, avg(us) FILTER (WHERE misfit) / 1000 AS misfit_avg_ms
+      FROM c GROUP BY param_value)
+SELECT *, misfit_avg_ms / nullif(fitting_avg_ms, 0) AS slowdown FROM a
+"""

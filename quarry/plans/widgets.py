@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType, VarcharType
 
 from quarry.operators import tables as T
 from quarry.operators.relational import contains_text, filter_equals
 from quarry.plans.params import most_common
+from quarry.sources.catalog import insert_rows, recreate_table
 from quarry.sources.tables import fresh_dir, read_table, write_table
 
 # The text the phantom-read scenario searches widget names for.
@@ -144,3 +146,35 @@ SELECT w.widget_id, w.table_name, w.widget_name,
        w.last_updated
 FROM widgets w, k
 """
+
+
+NAME_MAX = 100
+
+#: The inventory table as declared on the host.
+WIDGETS_TABLE = StructType(
+    [
+        StructField("WidgetID", IntegerType()),
+        StructField("WidgetName", VarcharType(NAME_MAX)),
+        StructField("Quantity", IntegerType()),
+        StructField("LastUpdated", TimestampNTZType()),
+    ]
+)
+
+
+def widget_table_rebuild(
+    spark: SparkSession, data_dir: str, table: str = "rebuilt_widgets", output_root: str | None = None
+) -> DataFrame:
+    """Drop and recreate the inventory table, then insert all widgets by name and quantity.
+
+    Ids are generated in the order of the exported ones and the time of the
+    insert fills ``LastUpdated``. Rows whose name is too long go to a
+    ``quarantine`` folder beside the table's files. A second run leaves the
+    same rows, in new files.
+    """
+    root = output_root or fresh_dir(spark, "widget_table_rebuild")
+    too_long = F.coalesce(F.length("widget_name") > NAME_MAX, F.lit(False))
+    exported = widgets(spark, data_dir)
+    write_table(exported.where(too_long), f"{root}/quarantine", mode="append")
+    recreate_table(spark, table, WIDGETS_TABLE, root)
+    named = exported.where(~too_long).select("widget_id", F.col("widget_name").alias("WidgetName"), F.col("quantity").alias("Quantity"))
+    return insert_rows(spark, table, named, {"LastUpdated": F.localtimestamp()}, identity="WidgetID", order="widget_id")

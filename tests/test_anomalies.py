@@ -12,6 +12,8 @@ CASES = [
     (A.blocking_chains, A.BLOCKING_CHAINS_SQL),
     (A.isolation_anomaly_report, A.ISOLATION_ANOMALY_REPORT_SQL),
     (A.lock_wait_by_table, A.LOCK_WAIT_BY_TABLE_SQL),
+    (A.lost_updates, A.LOST_UPDATES_SQL),
+    (A.row_versioning_impact, A.ROW_VERSIONING_IMPACT_SQL),
 ]
 
 

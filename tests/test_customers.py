@@ -1,7 +1,7 @@
 import pytest
 
 from quarry.plans import customers as C
-from tests.sqlcheck import assert_matches
+from tests.sqlcheck import assert_matches, rows
 
 CASES = [
     (C.company_frequency, C.COMPANY_FREQUENCY_SQL),
@@ -18,6 +18,7 @@ CASES = [
     (C.cursor_plan_estimate, C.CURSOR_PLAN_ESTIMATE_SQL),
     (C.customer_key_check, C.CUSTOMER_KEY_CHECK_SQL),
     (C.customer_directory_load, C.CUSTOMER_DIRECTORY_LOAD_SQL),
+    (C.company_lookup_test, C.COMPANY_LOOKUP_TEST_SQL),
 ]
 
 
@@ -26,3 +27,22 @@ CASES = [
 def test_matches_duckdb(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+def test_company_lookup_by_position_gives_the_same_rows(spark, odd):
+    named, positional = C.company_lookup_test(spark, odd), C.company_lookup_test(spark, odd, named=False)
+    assert rows(named.toPandas()) == rows(positional.toPandas())
+
+
+def test_company_lookup_with_one_company_and_with_none(spark, tmp_path):
+    import datetime as dt
+
+    from quarry.sources.schemas import SCHEMAS
+
+    people = [(1, "A", "B", "Acme", None, dt.datetime(2024, 1, 1)), (2, "C", "D", None, None, dt.datetime(2024, 1, 1))]
+    table = spark.createDataFrame(people, SCHEMAS["customer_directory"])
+    table.write.parquet(f"{tmp_path}/one/customer_directory.parquet")
+    table.where("customer_id = 2").write.parquet(f"{tmp_path}/none/customer_directory.parquet")
+    found = C.company_lookup_test(spark, f"{tmp_path}/one").select("side", "customer_id").collect()
+    assert sorted(map(tuple, found)) == [("frequent", 1), ("rare", 1)]
+    assert C.company_lookup_test(spark, f"{tmp_path}/none").count() == 0

@@ -18,6 +18,8 @@ CASES = [
     (L.approx_frequent_params, L.APPROX_FREQUENT_PARAMS_SQL),
     (L.sniffing_by_epoch, L.SNIFFING_BY_EPOCH_SQL),
     (L.injection_attempts, L.INJECTION_ATTEMPTS_SQL),
+    (L.injection_incidents, L.INJECTION_INCIDENTS_SQL),
+    (L.sniffing_cost, L.SNIFFING_COST_SQL),
 ]
 
 

@@ -96,3 +96,27 @@ def test_repeated_keys_with_hot_and_null_keys(spark):
     checked = T.check_constraints(_rows(spark, rows), "widget_id", {"widget_name": 100}).collect()
     kinds = sorted((r.widget_id is None, r.violation) for r in checked)
     assert kinds.count((False, "duplicate_key")) == 300 and kinds.count((True, "null_key")) == 2
+
+
+def test_rebuilt_table_holds_every_widget_once(spark, odd, scratch_dir):
+    exported = W.widgets(spark, odd)
+    fits = F.coalesce(F.length("widget_name") <= 100, F.lit(True))
+    expected = [(r.widget_name, r.quantity) for r in exported.where(fits).orderBy("widget_id").collect()]
+    for _ in range(2):
+        rebuilt = W.widget_table_rebuild(spark, odd, table="rebuilt_for_test", output_root=scratch_dir)
+        assert rebuilt.dtypes == [("WidgetID", "int"), ("WidgetName", "string"), ("Quantity", "int"), ("LastUpdated", "timestamp_ntz")]
+        found = rebuilt.orderBy("WidgetID").collect()
+        assert [r.WidgetID for r in found] == list(range(1, len(expected) + 1))
+        assert sorted(map(repr, [(r.WidgetName, r.Quantity) for r in found])) == sorted(map(repr, expected))
+        assert len({r.LastUpdated for r in found}) == 1 and found[0].LastUpdated is not None
+    unique_ids = exported.select("widget_id").distinct().count() == exported.count()
+    assert not unique_ids or [(r.WidgetName, r.Quantity) for r in found] == expected
+    assert exported.where(~fits).count() * 2 == spark.read.parquet(f"{scratch_dir}/quarantine").count()
+
+
+def test_inserted_ids_go_on_after_the_greatest(spark, scratch_dir):
+    catalog.recreate_table(spark, "ids_for_test", W.WIDGETS_TABLE, scratch_dir)
+    for names in (["b", "a"], ["c"]):
+        rows = spark.createDataFrame(list(enumerate(names)), "place int, WidgetName string")
+        table = catalog.insert_rows(spark, "ids_for_test", rows, identity="WidgetID", order="place")
+    assert [tuple(r)[:3] for r in table.orderBy("WidgetID").collect()] == [(1, "b", None), (2, "a", None), (3, "c", None)]
