@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import text_blocks
+from quarry.llm.small_sides import counted_side
 from quarry.sources.tables import fresh_dir, table_path, write_table
 
 #: Elements that hold no article text.
@@ -368,7 +369,7 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     )
     read = write_table(read_pages(rows), fresh_dir(pages.sparkSession, "page_blocks"))
     votes = read.filter("size(blocks) > 0").groupBy("host", F.col("choices")[0]["path"].alias("path")).count()
-    winners = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("winner"))
+    winners = counted_side(votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("winner")))
     agreed = F.filter("choices", lambda choice: choice["path"] == F.col("winner"))
     chosen = F.coalesce(F.get(agreed, F.lit(0)), F.col("choices")[0])
     parts = F.transform(chosen["spans"], lambda span: F.slice("blocks", span["first"], span["size"]))
