@@ -20,6 +20,9 @@ CELL_VECTORS, MAX_CELLS, ROUNDS = 1_000, 4_096, 8
 #: Vectors per side of one product, so that a cell of any size is worked through in bounded blocks.
 BLOCK = 1_024
 SEED = 7
+#: One component in so many enters the bound that comes before a full product, and a block is multiplied
+#: whole if the bound lets more than one pair in so many through.
+PARTIAL, MANY = 4, 50
 
 
 def unit_vectors(vectors: list[list[float] | None]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -71,7 +74,7 @@ def reached_cells(units: np.ndarray, centres: np.ndarray, min_cosine: float) ->
 
 
 def assign_cells(vectors: DataFrame, centres: dict[int, np.ndarray], min_cosine: float) -> DataFrame:
-    """``vec_id, unit, home, cells`` of each distinct usable vector: its direction, its nearest cell and those to compare it in.
+    """``digest, vec_id, copies, unit, home, cells`` of each distinct usable vector: its direction, its nearest cell and those to compare it in.
 
     These are the nearest cell and the reached ones with a smaller number, so
     that two neighbours meet in exactly one cell, the nearest one of either.
@@ -90,15 +93,41 @@ def assign_cells(vectors: DataFrame, centres: dict[int, np.ndarray], min_cosine:
                     cells = [first + np.flatnonzero(row[: own + 1]) for own, row in zip(home, reached, strict=True)]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            batch.column("vec_id").take(pa.array(rows[at : at + BLOCK])),
+                            *(batch.column(name).take(pa.array(rows[at : at + BLOCK])) for name in given),
                             pa.array([unit.tobytes() for unit in part], pa.binary()),
                             pa.array(first + home, pa.int64()),
                             pa.array(cells, pa.list_(pa.int64())),
                         ],
-                        ["vec_id", "unit", "home", "cells"],
+                        [*given, "unit", "home", "cells"],
                     )
 
-    return vectors.mapInArrow(run, "vec_id long, unit binary, home long, cells array<long>")
+    given = ["digest", "vec_id", "copies"]
+    columns = vectors.select(*given, "embedding")
+    return columns.mapInArrow(run, "digest string, vec_id long, copies long, unit binary, home long, cells array<long>")
+
+
+def near_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Which rows of unit vectors have a cosine of at least ``min_cosine``, as a table of truth values.
+
+    The first components of two vectors and the lengths of what remains of them
+    bound their product from above. This costs a fraction of a full product in
+    double precision and rules out nearly all pairs that aren't alike; only the
+    others are multiplied in full.
+    """
+    part = max(1, left.shape[1] // PARTIAL)
+
+    def shortened(units: np.ndarray) -> np.ndarray:
+        first = units[:, :part]
+        return np.column_stack((first, np.sqrt(np.maximum(0, 1 - (first * first).sum(axis=1))))).astype(np.float32)
+
+    likely = shortened(left) @ shortened(right).T >= np.float32(min_cosine - 1e-5)
+    a, b = np.nonzero(likely)
+    if len(a) > likely.size // MANY:
+        return left @ right.T >= min_cosine
+    for at in range(0, len(a), BLOCK):
+        x, y = a[at : at + BLOCK], b[at : at + BLOCK]
+        likely[x, y] = np.einsum("ij,ij->i", left[x], right[y]) >= min_cosine
+    return likely
 
 
 def _compare(left: pa.Table, right: pa.Table, same: bool, min_cosine: float) -> pa.Table:
@@ -107,11 +136,11 @@ def _compare(left: pa.Table, right: pa.Table, same: bool, min_cosine: float) ->
     Groups are joined here, so that a block gives one row per vector and not per pair.
     """
     read = lambda table: np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(table.num_rows, -1)
-    linked = read(left) @ read(right).T >= min_cosine
+    linked = near_pairs(read(left), read(right), min_cosine)
     if same:
         linked &= np.triu(np.ones_like(linked), 1)
     a, b = np.nonzero(linked)
-    ids = [np.asarray(t.column("vec_id")) for t in (left, right)]
+    ids = [np.asarray(t.column("node")) for t in (left, right)]
     copies = [np.asarray(t.column("copies")) for t in (left, right)]
     nodes, at = np.unique(np.concatenate((ids[0][a], ids[1][b])), return_inverse=True)
     x, y = at[: len(a)], at[len(a) :]
@@ -129,22 +158,22 @@ def _compare(left: pa.Table, right: pa.Table, same: bool, min_cosine: float) ->
 
 
 def compare_cells(assigned: DataFrame, min_cosine: float) -> DataFrame:
-    """``a, b, links``: for each vector, links found in one block of a cell, and a member of its group there.
+    """``a, b, links``: for each vector (``node``), links found in one block of a cell, and a member of its group there.
 
     Vectors at home in a cell are compared with each other and with its
     visitors. Both are dealt out to blocks, and each pair of blocks is one
     group of rows, so no task ever holds more than two blocks.
     """
-    spread = assigned.select("vec_id", "copies", "unit", "home", F.explode("cells").alias("cell")).withColumn("own", F.col("cell") == F.col("home"))
+    spread = assigned.select("node", "copies", "unit", "home", F.explode("cells").alias("cell")).withColumn("own", F.col("cell") == F.col("home"))
     blocks_of = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
     sizes = spread.groupBy("cell").agg(blocks_of(F.col("own")).alias("homes"), blocks_of(~F.col("own")).alias("visits")).filter("homes > 0")
-    dealt = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+    dealt = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
     last = F.col("homes") + F.when(F.col("own"), F.col("visits")).otherwise(0) - 1
     blocks = (
         spread.join(sizes, "cell")
         .withColumn("block", F.when(F.col("own"), dealt("homes")).otherwise(F.col("homes") + dealt("visits")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-        .select("vec_id", "copies", "unit", "cell", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .select("node", "copies", "unit", "cell", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
 
     def run(key, table):
@@ -166,37 +195,35 @@ def group_near_vectors(
     ``kept`` marks that one vector. Equal vectors are compared once and count
     as often as they occur. Null and zero vectors and those with a null or
     non-finite component have no links, and vectors are only linked to those
-    with as many components. Ids should be unique.
+    with as many components. Vectors without an id, and different ones that
+    share an id, are linked like any other; a group without any id has none.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"))
     rows = rows.withColumn("digest", F.sha2(F.to_json("embedding"), 256))
-    usable = rows.filter("vec_id IS NOT NULL AND embedding IS NOT NULL AND size(embedding) > 0")
+    usable = rows.filter("embedding IS NOT NULL AND size(embedding) > 0")
     distinct = usable.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-    total = usable.count()
-    sample = usable.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
+    total = distinct.count()
+    sample = distinct.select("embedding").orderBy(F.xxhash64("digest")).limit(SAMPLE).toArrow()
     centres = {}
     for size, (units, _) in unit_vectors(sample.column("embedding").to_pylist()).items():
         cells = total * len(units) // (sample.num_rows * CELL_VECTORS)
         centres[size] = fit_cells(units, int(np.clip(cells, 1, min(MAX_CELLS, len(units)))))
-    assigned = assign_cells(distinct, centres, min_cosine).join(distinct.select("vec_id", "digest", "copies"), "vec_id")
+    # Numbers given when the table is written tell vectors apart whatever their ids.
+    assigned = assign_cells(distinct, centres, min_cosine).withColumn("node", F.monotonically_increasing_id())
     assigned = write_table(assigned, fresh_dir(spark, "vector_cells"))
     found = write_table(compare_cells(assigned, min_cosine), fresh_dir(spark, "vector_links"))
-    components = connected_components(found.select("a", "b"))
-    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("others"))
-    per_digest = (
-        assigned.select("digest", "copies", F.col("vec_id").alias("first"))
-        .join(links, "first", "left")
-        .join(components.withColumnRenamed("node", "first"), "first", "left")
-        .select(
-            "digest",
-            (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "first").alias("component_id"),
-        )
+    groups = assigned.join(connected_components(found.select("a", "b")), "node", "left").select(
+        "node", "digest", "copies", "vec_id", F.coalesce("component_id", "node").alias("group")
+    )
+    smallest = groups.groupBy("group").agg(F.min("vec_id").alias("component_id"))
+    links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
+    per_digest = groups.join(links, "node", "left").join(smallest, "group").select(
+        "digest", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id", F.lit(True).alias("usable")
     )
     return (
         rows.join(per_digest, "digest", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
 
