@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.blocks import text_blocks
 from quarry.llm.rolling import mix, rolling_digests
+from quarry.llm.row_ids import with_row_ids
 from quarry.llm.tokens import text_coder, tokenizer_json
 from quarry.sources.tables import cut_lineage, table_path
 
@@ -99,11 +100,7 @@ def _shared_chunks(docs: DataFrame, definition: str) -> DataFrame:
     wanted = shared.groupBy("owner").agg(F.collect_list("digest").alias("wanted"))
     owners = docs.join(wanted, F.col("doc") == F.col("owner")).select("text", "wanted")
     encoded = owners.mapInArrow(encode, "digest binary, ids binary").dropDuplicates(["digest"])
-    return held.join(encoded, "digest").groupBy("doc").agg(F.collect_list(F.struct("digest", "ids")).alias("known"))
-
-
-#: Stands for a missing id.
-NO_ID = -(1 << 63)
+    return held.join(encoded, "digest").groupBy("doc").agg(F.collect_set(F.struct("digest", "ids")).alias("known"))
 
 
 def encode_documents(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -112,25 +109,26 @@ def encode_documents(docs: DataFrame, definition: str, doc_id: str = "doc_id", t
     Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` per row;
     ``ids`` are little-endian unsigned 32-bit integers, equal to those of the
     tokenizers library for the tokenizer ``definition``. Null texts count as
-    empty. Repeated rows and rows without an id are encoded like any other.
+    empty. Repeated rows, rows without an id and different texts that share one
+    are encoded like any other.
     """
 
     def run(batches):
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             out = []
-            for doc, content, known in zip(*(block.column(c).to_pylist() for c in ("doc", "text", "known")), strict=True):
+            for doc, content, known in zip(*(block.column(c).to_pylist() for c in ("doc_id", "text", "known")), strict=True):
                 ids = _encoded(content or "", {k["digest"]: _restored(k["ids"]) for k in known or []}, definition)
                 decoded = text_coder(definition).decode(ids).encode()
-                doc = None if doc == NO_ID else doc
                 out.append((doc, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest(), ids))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary()]
     # The same columns in the same form feed each join, so that the texts are shuffled once.
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text).cast("string").alias("text"))
+    named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    rows = with_row_ids(named, "doc_id").withColumnRenamed("row_id", "doc")
     shared = _shared_chunks(rows, definition).withColumnRenamed("doc", "known_doc")
-    joined = rows.join(shared, F.col("doc") == F.col("known_doc"), "left").select("doc", "text", "known")
+    joined = rows.join(shared, F.col("doc") == F.col("known_doc"), "left").select("doc_id", "text", "known")
     return joined.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids binary")
 
 

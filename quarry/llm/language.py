@@ -230,10 +230,18 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def keep_known_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """The documents in one of the languages that ``lang`` names for the others, with all their columns."""
-    models = learn_languages(docs.filter(~held_out(doc_id)), text, lang)
-    accepted = cut_lineage(predict_languages(docs, models, doc_id, text).filter("accepted").select(F.col("doc_id").alias("__id")))
-    return docs.join(accepted.distinct(), F.col(doc_id).eqNullSafe(F.col("__id")), "left_semi")
+    """The documents in one of the languages that ``lang`` names for the others, with all their columns.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.filter(~held_out(doc_id)), text, lang))
+
+    def run(batches):
+        for block in text_blocks(batches, text, BLOCK_BYTES):
+            *_, accepted = shared.value.predict(block.column(text).to_pylist())
+            yield block.filter(pa.array(accepted))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

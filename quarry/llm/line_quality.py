@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.row_ids import row_key
 from quarry.sources.tables import fresh_dir, table_path, write_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -126,7 +127,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
     )
     # An outer explode: the plain one would also evaluate the array in a filter before it.
     return (
-        docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.explode_outer(signed).alias("row"))
+        docs.select(row_key(doc_id, text, host).alias("doc"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.explode_outer(signed).alias("row"))
         .select("doc", "host", "row.*")
         .filter("line IS NOT NULL")
     )
@@ -150,23 +151,8 @@ def frequent_lines(
     )
 
 
-def judge_documents(
-    docs: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    host: str = "source",
-    max_documents: int = MAX_LINE_DOCUMENTS,
-    max_share: float = MAX_LINE_SHARE,
-) -> DataFrame:
-    """Measures and verdict of every document.
-
-    Returns one row per row of ``docs``: ``doc_id``, the counts of
-    ``text_measures``, ``base_failed`` (too few or too many repeated words),
-    ``share_left`` (of its characters once the host's frequent lines are gone),
-    ``gone`` (hashes of those lines, null without any) and ``kept``. Null texts
-    count as empty and fail; a null host is a host of its own; repeated rows
-    get equal verdicts; other columns are ignored.
-    """
+def _verdicts(docs: DataFrame, doc_id: str, text: str, host: str, max_documents: int, max_share: float) -> DataFrame:
+    """The result of ``judge_documents`` with ``doc``, a key that tells rows apart whose id is missing or shared."""
     lines = write_table(_lines(docs, doc_id, text, host), fresh_dir(docs.sparkSession, "host_lines"))
     frequent = frequent_lines(docs, lines, host, max_documents, max_share).withColumn("frequent", F.lit(True))
     gone = F.when(F.col("frequent"), F.col("line"))
@@ -179,31 +165,51 @@ def judge_documents(
         )
         .filter(F.size("gone") > 0)
     )
-    measured = docs.select(F.col(doc_id).alias("doc_id"), text_measures(F.col(text)).alias("m")).select("doc_id", "m.*")
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), row_key(doc_id, text, host).alias("doc"), text_measures(F.col(text)).alias("m"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        measured.withColumn("base_failed", failed)
-        .join(left, F.col("doc_id").eqNullSafe(F.col("doc")), "left")
-        .drop("doc")
+        keyed.select("doc_id", "doc", "m.*")
+        .withColumn("base_failed", failed)
+        .join(left, "doc", "left")
         .withColumn("share_left", F.coalesce("share_left", F.lit(1.0)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("share_left") >= MIN_SHARE_LEFT))
     )
 
 
+def judge_documents(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    host: str = "source",
+    max_documents: int = MAX_LINE_DOCUMENTS,
+    max_share: float = MAX_LINE_SHARE,
+) -> DataFrame:
+    """Measures and verdict of every document.
+
+    Returns one row per row of ``docs``: ``doc_id``, the counts of
+    ``text_measures``, ``base_failed`` (too few or too many repeated words),
+    ``share_left`` (of its characters once the host's frequent lines are gone),
+    ``gone`` (hashes of those lines, null without any) and ``kept``. Null texts
+    count as empty and fail; a null host is a host of its own; repeated rows
+    get equal verdicts; other columns are ignored.
+    """
+    return _verdicts(docs, doc_id, text, host, max_documents, max_share).drop("doc")
+
+
 def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """The documents that ``judge_documents`` keeps, without their host's frequent lines.
 
     All columns are returned and only ``text`` changes. Documents without such
     lines keep their text to the byte.
     """
-    kept = judge_documents(docs, doc_id, text, host).filter("kept").groupBy("doc_id").agg(F.first("gone").alias("gone"))
-    verdicts = kept.select(F.struct("doc_id", "gone").alias("__verdict"))
+    judged = _verdicts(docs, doc_id, text, host, MAX_LINE_DOCUMENTS, MAX_LINE_SHARE).filter("kept")
+    verdicts = judged.groupBy("doc").agg(F.first("gone").alias("gone")).select(F.struct("doc", "gone").alias("__verdict"))
     gone = F.col("__verdict.gone")
     spared = F.filter(
         F.split(F.col(text), "\n", -1), lambda line: ~_has_word(line) | ~F.array_contains(gone, line_key(line))
     )
     return (
-        docs.join(verdicts, F.col(doc_id).eqNullSafe(F.col("__verdict.doc_id")))
+        docs.join(verdicts, row_key(doc_id, text, host) == F.col("__verdict.doc"))
         .withColumn(text, F.when(gone.isNull(), F.col(text)).otherwise(F.array_join(spared, "\n")))
         .select(*docs.columns)
     )

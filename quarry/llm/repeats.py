@@ -14,8 +14,9 @@ side with the earliest first.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,14 @@ from pyspark.sql.types import StructType
 
 from quarry.llm.blocks import text_blocks
 from quarry.llm.rolling import mix, power, rolling_digests
+from quarry.llm.row_ids import with_row_ids
 from quarry.sources.tables import fresh_dir, table_path, write_table
 
 PASSAGE = 100
 PREFIX = 32
-BATCHES = 2
+#: The share of documents in each batch. The first two make levels of equal size, which merge; since they
+#: are small, little is written again. All others are searched for in the merged level.
+BATCHES = (1 / 8, 1 / 8, 3 / 4)
 #: Digests and places take over a hundred bytes of memory per byte of a block.
 BLOCK_BYTES = 1 << 20
 
@@ -271,14 +275,10 @@ def _open_passages(docs: DataFrame, ends: DataFrame) -> DataFrame:
     return merge_scan(passages, keep=False).filter(F.col("kind") == STRETCH)
 
 
-#: Stands for a missing id, which takes part in no comparison.
-NO_ID = -(1 << 63)
-
-
-def repeated_stretches(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+def repeated_stretches(docs: DataFrame, batches: Sequence[float] = BATCHES) -> DataFrame:
     """``doc, stretches`` of the documents (``doc``, ``text``) that repeat a passage which starts earlier."""
-    known = docs.select("doc", "text").filter(F.col("doc") != NO_ID)
-    cuts = known.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
+    known = docs.select("doc", "text")
+    cuts = known.approxQuantile("doc", [*accumulate(batches)][:-1], 0.01) if len(batches) > 1 else []
     index, found = SuffixIndex(docs.sparkSession), []
     edges = [None, *sorted(set(cuts)), None]
     for number, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
@@ -305,7 +305,7 @@ def _merged(stretches: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def cut_repeats(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = BATCHES, carry: list[str] | None = None
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: Sequence[float] = BATCHES, carry: list[str] | None = None
 ) -> DataFrame:
     """Every document without the bytes of passages that start earlier in the corpus.
 
@@ -314,18 +314,18 @@ def cut_repeats(
     ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` per row: the digest
     is that of the remaining bytes, ``kept`` their text without characters of
     which only some bytes are left. The columns named in ``carry`` come along in
-    a struct ``rest``. Null texts count as empty and stay null. Ids should be unique: equal rows
-    count as one document, and rows without an id are compared with nothing.
+    a struct ``rest``. Null texts count as empty and stay null. Equal rows count
+    as one document. Rows without an id, and all but one of the different texts
+    that share one, come after all other documents.
     """
 
     def run(rows):
         for block in text_blocks(rows, "text", BLOCK_BYTES):
             out = []
-            for doc, content, found in zip(*(block.column(c).to_pylist() for c in ("doc", "text", "stretches")), strict=True):
+            for doc, content, found in zip(*(block.column(c).to_pylist() for c in ("doc_id", "text", "stretches")), strict=True):
                 data, spans = (content or "").encode("utf-8", "surrogatepass"), _merged(found)
                 cuts = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
-                doc = None if doc == NO_ID else doc
                 left = None if content is None else kept.decode("utf-8", "ignore")
                 out.append((doc, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), left))
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
@@ -335,11 +335,12 @@ def cut_repeats(
     types = [pa.int64()] * 4 + [pa.string(), pa.string()]
     carried = ["rest"] if carry else []
     # The same columns in the same form feed each join, so that the texts are shuffled once.
-    rows = docs.select(
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc"),
+    named = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"),
         F.col(text).cast("string").alias("text"),
         *(F.struct(*(carry or [])).alias(name) for name in carried),
     )
+    rows = with_row_ids(named, "doc_id").withColumnRenamed("row_id", "doc")
     found = repeated_stretches(rows, batches).withColumnRenamed("doc", "found_doc")
     marked = rows.join(found, F.col("doc") == F.col("found_doc"), "left").select(*rows.columns, "stretches")
     schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")

@@ -48,7 +48,7 @@ def test_repeated_passages_equal_a_search_for_every_string(docs):
             seen.add(data[at : at + 100])
         left = bytes(b for b, g in zip(data, gone, strict=True) if not g)
         expected[n] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(left).hexdigest(), text and left.decode("utf-8", "ignore"))
-    for batches in (1, 4):
+    for batches in ((1.0,), (0.25,) * 4, repeats.BATCHES):
         assert {r[0]: tuple(r[1:]) for r in repeats.cut_repeats(docs, batches=batches).collect()} == expected
 
 
