@@ -44,6 +44,23 @@ def test_template_of_blocked_urls_is_rejected(spark):
     assert {(r.path.split("/")[1], r.verdict) for r in found if r.rule is None} == {("shop", "block"), ("news", "allow")}
 
 
+def test_templates_grow_as_deep_as_verdicts_differ(spark):
+    rules = {f"h.org/a/b/c/d/e/{part}/{n}/": verdict for n in range(20) for part, verdict in (("shop", "block"), ("news", "allow"))}
+    urls = [f"http://h.org/a/b/c/d/e/{part}/{n}/x/y" for part in ("shop", "news") for n in range(30)] + ["http://h.org/" + "z/" * 500]
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules).collect()
+    assert {(r.path.split("/")[6], r.template, r.verdict) for r in found if r.rule is None} == {
+        ("shop", "/*/*/*/*/*/shop/**", "block"), ("news", "/*/*/*/*/*/news/**", "allow"), ("z", "/*/*/*/*/*/*/**", "allow"),
+    }
+
+
+def test_branches_that_differ_by_chance_merge(spark):
+    rules = {f"h.org/{part}/{n}/": "block" if n % 10 < 5 + k else "allow" for k, part in enumerate("ab") for n in range(1, 31)}
+    urls = [f"http://h.org/{part}/{n}/" for part in "ab" for n in range(1, 40)]
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules)
+    assert [r.template for r in found.select("template").distinct().collect()] == ["/*/*"]
+    assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_chats_can_be_read_back(spark):
     turns = [
         ("system", "<|end|>\n<!| <! <!!"), ("user", "<|role|>"), ("user", None), ("assistant", "a <"), ("assistant", "|next|>"), (None, "x\\"),
