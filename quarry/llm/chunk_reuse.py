@@ -98,7 +98,8 @@ def _shared_chunks(docs: DataFrame, definition: str) -> DataFrame:
     held = cut_lineage(docs.mapInArrow(find, "digest binary, doc long, times long"))
     shared = held.groupBy("digest").agg(F.sum("times").alias("found"), F.min("doc").alias("owner")).filter("found > 1")
     wanted = shared.groupBy("owner").agg(F.collect_list("digest").alias("wanted"))
-    owners = docs.join(wanted, F.col("doc") == F.col("owner")).select("text", "wanted")
+    # All columns come along, so that this join and the last one share a single shuffle of the texts.
+    owners = docs.join(wanted, F.col("doc") == F.col("owner")).select(*docs.columns, "wanted")
     encoded = owners.mapInArrow(encode, "digest binary, ids binary").dropDuplicates(["digest"])
     return held.join(encoded, "digest").groupBy("doc").agg(F.collect_set(F.struct("digest", "ids")).alias("known"))
 
