@@ -17,8 +17,11 @@ MIN_COSINE = 0.9
 SAMPLE = 20_000
 #: Vectors per cell aimed at, the most cells that each task holds, and rounds of fitting.
 CELL_VECTORS, MAX_CELLS, ROUNDS = 1_000, 4_096, 8
-#: Vectors per side of one product, so that a cell of any size is worked through in bounded blocks.
-BLOCK = 1_024
+#: Vectors per side of one product, so that a cell of any size is worked through in bounded blocks. Each vector
+#: is sent once for every block that its own is compared with, so larger blocks mean fewer copies.
+BLOCK = 4_096
+#: Vectors that are assigned to cells at a time.
+PART = 1_024
 SEED = 7
 #: One component in so many enters the bound that comes before a full product, and a block is multiplied
 #: whole if the bound lets more than one pair in so many through.
@@ -87,13 +90,13 @@ def assign_cells(vectors: DataFrame, centres: dict[int, np.ndarray], min_cosine:
         for batch in batches:
             for size, (units, rows) in unit_vectors(batch.column("embedding").to_pylist()).items():
                 centres, first = shared.value.get(size, np.zeros((1, size))), size * MAX_CELLS
-                for at in range(0, len(rows), BLOCK):
-                    part = units[at : at + BLOCK]
+                for at in range(0, len(rows), PART):
+                    part = units[at : at + PART]
                     home, reached = reached_cells(part, centres, min_cosine)
                     cells = [first + np.flatnonzero(row[: own + 1]) for own, row in zip(home, reached, strict=True)]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            *(batch.column(name).take(pa.array(rows[at : at + BLOCK])) for name in given),
+                            *(batch.column(name).take(pa.array(rows[at : at + PART])) for name in given),
                             pa.array([unit.tobytes() for unit in part], pa.binary()),
                             pa.array(first + home, pa.int64()),
                             pa.array(cells, pa.list_(pa.int64())),
@@ -124,8 +127,8 @@ def near_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> np.nda
     a, b = np.nonzero(likely)
     if len(a) > likely.size // MANY:
         return left @ right.T >= min_cosine
-    for at in range(0, len(a), BLOCK):
-        x, y = a[at : at + BLOCK], b[at : at + BLOCK]
+    for at in range(0, len(a), PART):
+        x, y = a[at : at + PART], b[at : at + PART]
         likely[x, y] = np.einsum("ij,ij->i", left[x], right[y]) >= min_cosine
     return likely
 
