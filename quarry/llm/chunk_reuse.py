@@ -16,7 +16,7 @@ from quarry.llm.blocks import text_blocks
 from quarry.llm.rolling import mix, rolling_digests
 from quarry.llm.row_ids import with_row_ids
 from quarry.llm.tokens import text_coder, tokenizer_json
-from quarry.sources.tables import cut_lineage, table_path
+from quarry.sources.tables import fresh_dir, table_path, write_table
 
 #: A chunk ends where the hash of the next 32 bytes has this many zero bits, so after about 1,000 bytes.
 CHUNK_BITS = 10
@@ -95,7 +95,7 @@ def _shared_chunks(docs: DataFrame, definition: str) -> DataFrame:
                 out |= {d: _compressed(coder.encode(data[a:b].decode())) for a, b, d in chunks(data) if d in wanted and d not in out}
             yield pa.RecordBatch.from_arrays([pa.array(list(out), pa.binary()), pa.array(list(out.values()), pa.binary())], ["digest", "ids"])
 
-    held = cut_lineage(docs.mapInArrow(find, "digest binary, doc long, times long"))
+    held = write_table(docs.mapInArrow(find, "digest binary, doc long, times long"), fresh_dir(docs.sparkSession, "chunks"))
     shared = held.groupBy("digest").agg(F.sum("times").alias("found"), F.min("doc").alias("owner")).filter("found > 1")
     wanted = shared.groupBy("owner").agg(F.collect_list("digest").alias("wanted"))
     # All columns come along, so that this join and the last one share a single shuffle of the texts.
