@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public job of ``(spark, data_dir, ...)`` in the plans and streaming packages."""
-    from quarry.plans import anomalies, customers, history, ingest, plancache, pool, querylog, widgets
+    from quarry.plans import anomalies, customers, history, ingest, plancache, pool, querylog, reports, widgets
     from quarry.streaming import blocking, injection_alerts, plan_bloat, pool_leaks
 
     found = {}
-    for mod in (customers, querylog, plancache, history, anomalies, pool, widgets, ingest,
+    for mod in (customers, querylog, plancache, history, anomalies, pool, reports, widgets, ingest,
                 injection_alerts, plan_bloat, blocking, pool_leaks):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.sqltext import statement_template
+from quarry.operators.querylog import text_key
+from quarry.operators.timeline import interval_join
 
 
 def adhoc_plan_count(cached_plans: DataFrame) -> DataFrame:
@@ -72,3 +74,25 @@ def plan_savings(cached_plans: DataFrame, plan_text: DataFrame) -> DataFrame:
         F.sum(size).alias("bytes"),
         F.when(F.col("template").isNotNull(), F.sum(size) - F.max(size)).alias("reclaimable_bytes"),
     )
+
+
+def plans_by_procedure(cached_plans: DataFrame, plan_text: DataFrame, calls: DataFrame) -> DataFrame:
+    """Ad hoc plans of each snapshot by the procedures whose logged calls ran their text while they were cached.
+
+    Texts are compared by digest, so long literals aren't shuffled. Calls are
+    instants and plans spans of time, matched by an interval join per text: a
+    text that very many calls share doesn't meet all plans ever made for it.
+    ``logged`` is false for plans that no logged call used.
+    """
+    plans = cached_plans.where(F.col("objtype") == F.lit("Adhoc"))
+    texts = plan_text.select("plan_handle", text_key(F.col("text")).alias("text_key"))
+    spans = plans.join(texts, "plan_handle").where("text_key IS NOT NULL").select("plan_handle", "text_key", "created_ts", "snapshot_ts")
+    runs = calls.select("proc_name", "ts", text_key(F.col("sql_text")).alias("text_key")).distinct()
+    runs = runs.join(spans.select("text_key").distinct(), "text_key", "left_semi")
+    used = interval_join(runs, spans, ["text_key"], "ts", "created_ts", "snapshot_ts").where(F.col("ts").between(F.col("created_ts"), F.col("snapshot_ts")))
+    owners = used.select("plan_handle", "proc_name", F.lit(True).alias("logged")).distinct()
+    return plans.join(owners, "plan_handle", "left").groupBy("snapshot_ts", F.coalesce("logged", F.lit(False)).alias("logged"), "proc_name").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.count_if(F.col("usecounts") == 1).alias("single_use_plans"),
+        F.sum(F.col("size_in_bytes").cast("long")).alias("bytes"),
+    )

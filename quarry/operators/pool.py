@@ -110,3 +110,23 @@ def audit(leases: DataFrame, default_level: int = READ_COMMITTED) -> DataFrame:
     return u.groupBy("app").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("leases", "leaked", "caused", "implicit_serializable")]
     ).where(F.col("leases") > 0)
+
+
+def leaked_level_calls(calls: DataFrame, leases: DataFrame, default_level: int = READ_COMMITTED) -> DataFrame:
+    """Calls that ran at an isolation level leaked through the pool, with the application hit and the one that set it.
+
+    A call belongs to the latest checkout of its session, if that was still open.
+    Checkouts and calls of a session are ordered together in time buckets, so a
+    busy session is spread over many tasks. An application that sets a level itself doesn't run at the leaked one.
+    """
+    leaks = pool_leaks(leases, default_level).select("lease_id", "origin_lease", "origin_app")
+    lease = F.struct("lease_id", "app", "level_at_open", "closed_ts", "requested_level")
+    opened = leases.select("session_id", F.col("opened_ts").alias("ts"), F.lit(0).alias("kind"), F.col("lease_id").alias("id"), lease.alias("opened"))
+    called = calls.select("session_id", "ts", F.lit(1).alias("kind"), F.col("call_id").alias("id"), "proc_name").dropDuplicates(["id"])
+    events = called.unionByName(opened, allowMissingColumns=True)
+    placed = carry(events, ["session_id"], "ts", ["ts", "kind", "id"], F.col("opened"), "lease")
+    within = F.col("lease.closed_ts").isNull() | (F.col("lease.closed_ts") >= F.col("ts"))
+    inherited = placed.where((F.col("kind") == 1) & F.col("lease").isNotNull() & within & F.col("lease.requested_level").isNull())
+    return inherited.select(
+        F.col("id").alias("call_id"), "ts", "session_id", "proc_name", "lease.lease_id", "lease.app", F.col("lease.level_at_open").alias("level")
+    ).join(leaks, "lease_id").select("call_id", "ts", "session_id", "proc_name", "lease_id", "app", "level", "origin_lease", "origin_app")

@@ -95,3 +95,18 @@ SELECT p.snapshot_ts, t.template, count(*) AS plans, count(*) FILTER (WHERE p.us
 FROM cached_plans p LEFT JOIN t ON t.plan_handle = p.plan_handle
 WHERE p.objtype = 'Adhoc' GROUP BY p.snapshot_ts, t.template
 """
+
+
+def plan_cache_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad hoc plans of each snapshot traced to the procedures whose calls compiled them."""
+    return P.plans_by_procedure(_plans(spark, data_dir), _texts(spark, data_dir), read_table(spark, data_dir, "call_log"))
+
+
+PLAN_CACHE_BY_PROCEDURE_SQL = """
+WITH p AS (SELECT p.*, t.text FROM cached_plans p LEFT JOIN plan_text t ON t.plan_handle = p.plan_handle WHERE p.objtype = 'Adhoc'),
+u AS (SELECT DISTINCT p.plan_handle, c.proc_name FROM p JOIN call_log c
+        ON c.sql_text = p.text AND c.ts BETWEEN p.created_ts AND p.snapshot_ts)
+SELECT p.snapshot_ts, u.plan_handle IS NOT NULL AS logged, u.proc_name, count(*) AS plans,
+       count(*) FILTER (WHERE p.usecounts = 1) AS single_use_plans, CAST(sum(p.size_in_bytes) AS BIGINT) AS bytes
+FROM p LEFT JOIN u ON u.plan_handle = p.plan_handle GROUP BY ALL
+"""

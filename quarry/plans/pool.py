@@ -155,3 +155,20 @@ SELECT a.app, a.leases,
        coalesce((SELECT im.leases FROM im WHERE im.app = a.app), 0) AS implicit_serializable
 FROM a
 """
+
+
+def leaked_level_calls(spark: SparkSession, data_dir: str, default_level: int = 2) -> DataFrame:
+    """Procedure calls and batches that ran at an isolation level leaked through the connection pool."""
+    return P.leaked_level_calls(read_table(spark, data_dir, "call_log"), leases(spark, data_dir), default_level)
+
+
+LEAKED_LEVEL_CALLS_SQL = f"""
+WITH {_LEAKS},
+c AS (SELECT DISTINCT call_id, ts, session_id, proc_name FROM call_log),
+x AS (SELECT c.*, l.lease_id, l.app, l.level_at_open AS level, l.closed_ts, l.requested_level
+      FROM c JOIN (SELECT DISTINCT * FROM leases) l ON l.session_id = c.session_id AND l.opened_ts <= c.ts
+      QUALIFY row_number() OVER (PARTITION BY c.call_id ORDER BY l.opened_ts DESC, l.lease_id DESC) = 1)
+SELECT x.call_id, x.ts, x.session_id, x.proc_name, x.lease_id, x.app, x.level, lk.origin_lease, lk.origin_app
+FROM x JOIN lk ON lk.lease_id = x.lease_id
+WHERE x.requested_level IS NULL AND (x.closed_ts IS NULL OR x.closed_ts >= x.ts)
+"""

@@ -4,13 +4,13 @@ import inspect
 
 import pytest
 
-from quarry.plans import anomalies, customers, history, plancache, pool, querylog, widgets
+from quarry.plans import anomalies, customers, history, plancache, pool, querylog, reports, widgets
 
-MODULES = [anomalies, customers, history, plancache, pool, querylog, widgets]
+MODULES = [anomalies, customers, history, plancache, pool, querylog, reports, widgets]
 WRITERS = {
     "customer_directory_load", "query_audit_report", "plan_cache_ingest", "widget_version_history",
     "widgets_replay_merge", "widgets_insert_committed", "isolation_anomaly_report", "pool_audit_report",
-    "widget_update_where", "widget_update_increment", "widget_table_rebuild", "blocking_chains",
+    "widget_update_where", "widget_update_increment", "widget_table_rebuild", "blocking_chains", "daily_audit_report",
 }
 
 
