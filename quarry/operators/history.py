@@ -15,10 +15,10 @@ NULL is still a version and is not skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.timeline import carry, moment, rank_within, seconds_between
+from quarry.operators.timeline import carry, hour_of, moment, rank_within, seconds_between
 
 FINISH_OPS = ("COMMIT", "ROLLBACK")
 WRITE_OPS = ("INSERT", "UPDATE")
@@ -307,3 +307,50 @@ def table_hotness(log: DataFrame, total_statements: int) -> DataFrame:
         F.count(F.when(is_write(), 1)).alias("write_rows"),
         F.countDistinct("row_key").alias("rows_touched"),
     ).withColumn("share", F.col("statements") / F.lit(float(total_statements)))
+
+
+def _running(rows: DataFrame, at: str, value: Column, total, out: str) -> DataFrame:
+    """Add ``out``: ``total`` (a maximum or sum) of ``value`` over all rows up to ``at``, rows at the same time included.
+
+    There is one timeline for all rows, so it is worked through hour by hour:
+    a window over one row per hour carries the total into each, and rows are
+    only ordered within their hour.
+    """
+    tagged = rows.withColumns({"_hour": hour_of(F.col(at)), "_value": value})
+    per_hour = tagged.groupBy("_hour").agg(total("_value").alias("_sum"))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_hour.select(F.col("_hour").alias("_h"), total("_sum").over(before).alias("_before"))
+    within = Window.partitionBy("_hour").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = tagged.join(carried, F.col("_hour") == F.col("_h")).withColumn("_within", total("_value").over(within))
+    both = F.greatest("_before", "_within") if total is F.max else F.coalesce("_before", F.lit(0)) + F.coalesce("_within", F.lit(0))
+    return joined.withColumn(out, both).drop("_hour", "_h", "_value", "_before", "_within")
+
+
+def version_store_load(log: DataFrame) -> DataFrame:
+    """Old row versions that row versioning would store and keep, hour by hour.
+
+    Every updated row leaves its old version behind. It is kept until all
+    transactions that began before the updating one finished have finished too.
+    The latest finish among those comes from one running maximum over
+    transactions in order of their begin, and the number kept at a moment from a
+    running sum of versions stored and dropped, both hour by hour.
+    """
+    never = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    txns = transactions(log).select("txn_id", "begin_ts", F.coalesce("finish_ts", never).alias("finish"))
+    updates = log.where((F.col("op") == "UPDATE") & F.col("row_key").isNotNull()).dropDuplicates()
+    stored = updates.groupBy("txn_id", F.col("end_ts").alias("stored")).agg(F.count(F.lit(1)).alias("n"))
+    stored = stored.join(txns.select("txn_id", "finish"), "txn_id")
+    begun = txns.select(F.col("begin_ts").alias("at"), "finish")
+    # Transactions that begin at the very finish don't count, so it is looked up just before it.
+    asked = stored.select(F.timestamp_add("MICROSECOND", F.lit(-1), "finish").alias("at")).distinct().withColumn("asked", F.lit(True))
+    latest = _running(begun.unionByName(asked, allowMissingColumns=True), "at", F.col("finish"), F.max, "latest").where("asked").select("at", "latest")
+    kept = stored.withColumn("at", F.timestamp_add("MICROSECOND", F.lit(-1), "finish")).join(latest, "at").withColumn("until", F.greatest("finish", "latest"))
+    spans = kept.where(F.col("until") > F.col("stored"))
+    hours = stored.groupBy(hour_of(F.col("stored")).alias("hour_ts")).agg(F.sum("n").alias("new_versions"))
+    changes = (
+        spans.select(F.col("stored").alias("at"), "n").unionByName(spans.where(F.col("until") < never).select(F.col("until").alias("at"), (-F.col("n")).alias("n")))
+        .unionByName(hours.select(F.col("hour_ts").alias("at"), F.lit(0).cast("long").alias("n")))
+        .groupBy("at").agg(F.sum("n").alias("n"))
+    )
+    levels = _running(changes, "at", F.col("n"), F.sum, "level").groupBy(hour_of(F.col("at")).alias("hour_ts")).agg(F.max("level").alias("peak_versions"))
+    return hours.join(levels, "hour_ts").select("hour_ts", "new_versions", "peak_versions")

@@ -290,3 +290,22 @@ UNION ALL
 SELECT row_key AS widget_id, table_name, name AS widget_name, quantity, start_ts AS last_updated
 FROM cw WHERE op = 'INSERT'
 """
+
+
+def version_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the old row versions that row versioning would store, and the most it would keep at once."""
+    return H.version_store_load(txn_log(spark, data_dir))
+
+
+VERSION_STORE_LOAD_SQL = f"""
+WITH {_LOG}, {_TXNS},
+f AS (SELECT txn_id, begin_ts, coalesce(finish_ts, TIMESTAMP '9999-12-31') AS finish FROM t),
+g AS (SELECT a.txn_id, greatest(a.finish, max(b.finish)) AS until FROM f a JOIN f b ON b.begin_ts < a.finish GROUP BY a.txn_id, a.finish),
+v AS (SELECT l.end_ts AS stored, coalesce(g.until, f.finish) AS until
+      FROM l JOIN f ON f.txn_id = l.txn_id LEFT JOIN g ON g.txn_id = l.txn_id WHERE l.op = 'UPDATE' AND l.row_key IS NOT NULL),
+h AS (SELECT date_trunc('hour', stored) AS hour_ts, count(*) AS new_versions FROM v GROUP BY 1),
+m AS (SELECT DISTINCT stored AS at FROM v WHERE until > stored UNION SELECT hour_ts FROM h),
+k AS (SELECT m.at, (SELECT count(*) FROM v WHERE v.stored <= m.at AND m.at < v.until) AS kept FROM m)
+SELECT h.hour_ts, h.new_versions, max(k.kept) AS peak_versions
+FROM h JOIN k ON date_trunc('hour', k.at) = h.hour_ts GROUP BY 1, 2
+"""

@@ -16,6 +16,7 @@ CASES = [
     (H.widget_version_history, H.WIDGET_VERSION_HISTORY_SQL),
     (H.widgets_replay_merge, H.WIDGETS_REPLAY_MERGE_SQL),
     (H.widgets_insert_committed, H.WIDGETS_INSERT_COMMITTED_SQL),
+    (H.version_store_load, H.VERSION_STORE_LOAD_SQL),
 ]
 
 
@@ -59,3 +60,24 @@ def test_copies_do_not_change_counts(spark, odd):
     at = log_midpoint(raw, "start_ts", "end_ts")
     for job in (ops.transactions, lambda log: ops.open_transactions_at(log, at), lambda log: ops.table_hotness(log, 1)):
         assert rows(job(doubled).toPandas()) == rows(job(raw).toPandas())
+
+
+def test_old_versions_stay_until_no_earlier_transaction_is_open(spark):
+    """A made-up log: an update at 0:10 that finishes at 0:20 while another transaction is open from 0:15 to 1:30."""
+    import datetime as dt
+
+    from quarry.operators.history import version_store_load
+    from quarry.sources.schemas import TXN_LOG
+
+    def row(stmt, txn, op, minute, key=None):
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minute)
+        return (stmt, txn, 2, op, "OK", at, at, "t" if key else None, None, key, None, key)
+
+    log = [
+        row(1, 1, "UPDATE", 10, 5), row(2, 1, "COMMIT", 20), row(3, 2, "READ", 15, 5), row(4, 2, "COMMIT", 90),
+        row(5, 3, "UPDATE", 70, 6), row(6, 3, "UPDATE", 71, 7), row(7, 3, "ROLLBACK", 72),
+        # Its versions go as it finishes, since nobody else is open by then.
+        row(8, 4, "UPDATE", 150, 5), row(9, 4, "COMMIT", 150),
+    ]
+    found = version_store_load(spark.createDataFrame(log * 2, TXN_LOG)).orderBy("hour_ts").collect()
+    assert [(r.hour_ts.hour, r.new_versions, r.peak_versions) for r in found] == [(0, 1, 1), (1, 2, 3), (2, 1, 0)]
