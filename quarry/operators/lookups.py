@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import filter_boolean
+
 EMAIL_COLUMNS = ["customer_id", "first_name", "last_name", "email_address"]
 COMPANY_COLUMNS = ["customer_id", "first_name", "last_name", "company_name", "email_address"]
 
@@ -48,12 +50,8 @@ def match_any(customers: DataFrame, email: str | None, company: str | None, alwa
         F.col("company_name") == F.lit(company) if company is not None else F.lit(False),
         F.lit(bool(always_true)),
     ]
-    cond = F.col("customer_id").isNotNull() & (
-        F.coalesce(alternatives[0], F.lit(False))
-        | F.coalesce(alternatives[1], F.lit(False))
-        | alternatives[2]
-    )
-    return customers.where(cond).select("customer_id", "company_name", "email_address")
+    found = filter_boolean(customers, all_of=[F.col("customer_id").isNotNull()], any_of=alternatives)
+    return found.select("customer_id", "company_name", "email_address")
 
 
 def batch_lookup(keys: DataFrame, customers: DataFrame) -> DataFrame:

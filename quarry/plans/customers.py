@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import lookups
-from quarry.operators.relational import group_count, key_extremes, sort_by_count
+from quarry.operators.relational import filter_not_null, group_count, key_extremes, project_columns, sort_by_count
 from quarry.operators.tables import repeated_keys
 from quarry.plans.params import most_common
 from quarry.sources.tables import fresh_dir, read_table, write_table
@@ -177,9 +177,7 @@ NAMED_LOOKUP_CALLS_SQL = CUSTOMER_BY_EMAIL_SQL
 
 def customers_with_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key set the cursor loops over: every customer with a non-NULL email."""
-    return customers(spark, data_dir).where(F.col("email_address").isNotNull()).select(
-        "customer_id", "email_address"
-    )
+    return project_columns(filter_not_null(customers(spark, data_dir), "email_address"), ["customer_id", "email_address"])
 
 
 CUSTOMERS_WITH_EMAIL_SQL = """

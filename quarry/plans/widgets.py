@@ -10,7 +10,7 @@ from quarry.operators import tables as T
 from quarry.operators.relational import contains_text, filter_equals
 from quarry.plans.params import most_common
 from quarry.sources.catalog import insert_rows, recreate_table
-from quarry.sources.tables import fresh_dir, read_table, write_table
+from quarry.sources.tables import fresh_dir, read_table, table_path, table_scan, write_table
 
 # The text the phantom-read scenario searches widget names for.
 DEFAULT_NAME_TEXT = "Spanner"
@@ -22,7 +22,7 @@ def widgets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widget_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the widget tables, unordered, as ``SELECT *`` returns them."""
-    return widgets(spark, data_dir)
+    return table_scan(spark, table_path(data_dir, "widgets"), "widgets")
 
 
 WIDGET_SCAN_SQL = "SELECT * FROM widgets"
