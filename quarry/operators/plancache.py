@@ -89,7 +89,7 @@ def plans_by_procedure(cached_plans: DataFrame, plan_text: DataFrame, calls: Dat
     spans = plans.join(texts, "plan_handle").where("text_key IS NOT NULL").select("plan_handle", "text_key", "created_ts", "snapshot_ts")
     runs = calls.select("proc_name", "ts", text_key(F.col("sql_text")).alias("text_key")).distinct()
     runs = runs.join(spans.select("text_key").distinct(), "text_key", "left_semi")
-    used = interval_join(runs, spans, ["text_key"], "ts", "created_ts", "snapshot_ts").where(F.col("ts").between(F.col("created_ts"), F.col("snapshot_ts")))
+    used = runs.join(spans, "text_key").where(F.col("ts").between(F.col("created_ts"), F.col("snapshot_ts")))
     owners = used.select("plan_handle", "proc_name", F.lit(True).alias("logged")).distinct()
     return plans.join(owners, "plan_handle", "left").groupBy("snapshot_ts", F.coalesce("logged", F.lit(False)).alias("logged"), "proc_name").agg(
         F.count(F.lit(1)).alias("plans"),
