@@ -99,6 +99,24 @@ def test_neighbours_across_many_cells_are_found(spark, monkeypatch):
     assert [found[n] for n in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
 
 
+def test_vectors_are_not_copied_to_the_cells_in_reach(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
+    monkeypatch.setattr(near_vectors, "LEAST_VECTORS", 300)
+    vectors = np.random.default_rng(5).normal(size=(4000, 64))
+    vectors[3000:] = vectors[:1000] + vectors[3000:] * 0.2
+    given = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    plans, write = {}, near_vectors.write_table
+
+    def recorded(table, folder):
+        plans[folder.split("/")[-2]] = table._jdf.queryExecution().toString()
+        return write(table, folder)
+
+    monkeypatch.setattr(near_vectors, "write_table", recorded)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.group_near_vectors(given).collect()}
+    assert "Exchange" in plans["vector_cells"] and "Exchange" not in plans["vector_links"]
+    assert found == {n: (int(n < 1000 or n >= 3000), n - 3000 if n >= 3000 else n) for n in range(4000)}
+
+
 def test_vectors_of_another_length_cost_no_links(spark):
     rows = [(0, [1.0] * 3), (1, [1.0] * 3 + [0.9]), (2, [1.0] * 4), (3, [1.0, 1.0, 0.9]), (4, [1.0, 0.9, 1.0, 1.0])]
     given = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
