@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
@@ -178,7 +179,10 @@ class WordCoder:
         return [np.array(one.ids, "<u4").tobytes() for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _quick(self, words: list[str]) -> list[bytes]:
-        split = self.BETWEEN.join("".join([f"{piece} " for piece in self.PIECES.findall(word.lower())]) for word in words)
+        # A word of plain letters is one piece.
+        split = self.BETWEEN.join(
+            [f"{word.lower()} " if word.isascii() and word.isalpha() else "".join([f"{piece} " for piece in self.PIECES.findall(word.lower())]) for word in words]
+        )
         ids = self.latin.encode_to_numpy(split, disallowed_special=()).astype("<u4")
         cuts = np.flatnonzero(ids == self.between)
         data, begins, ends = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
@@ -191,12 +195,26 @@ class WordCoder:
         self.known |= zip(texts, self._plain(list(texts.values())), strict=True)
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(text or b"").split() for text in texts]
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        Words are split, told apart and replaced by their ids for all texts at
+        once; Python sees each different word only.
+        """
+        held = pa.array([text or b"" for text in texts], pa.binary()).view(pa.string())
+        split = pc.ascii_split_whitespace(held)  # white space at either end leaves an empty word, which has no ids
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.view(pa.binary()).to_pylist()
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        self._learn([word for word in {word for words in split for word in words} if word not in self.known])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn([word for word in words if word not in self.known])
+        found = [self.known[word] for word in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, at = np.cumsum(sizes) - sizes, np.asarray(coded.indices)
+        ends = np.cumsum(np.concatenate(([0], sizes[at])))
+        places = np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])
+        data = np.frombuffer(b"".join(found), "<u4")[places].tobytes()
+        cuts = (4 * ends[np.asarray(split.offsets)]).tolist()
+        return [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)

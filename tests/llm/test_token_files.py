@@ -86,3 +86,20 @@ def test_repeated_and_missing_ids_and_empty_tables(spark, tmp_path, definition):
 def test_refuses_tokenizers_for_which_white_space_counts():
     with pytest.raises(ValueError, match="white space"):
         token_files.WordCoder(tokenizer_json())
+
+
+def test_a_word_is_looked_up_once_for_all_its_places(definition):
+    class Counted(dict):
+        reads = 0
+
+        def __getitem__(self, word):
+            self.reads += 1
+            return super().__getitem__(word)
+
+    coder = token_files.WordCoder(definition)
+    coder.known = Counted()
+    # Made up for the test: odd white space and a byte that isn't UTF-8.
+    texts = [b" some words\x0b\x0c again " * 500, None, b"", b" \n", b"again\xc2\xa0some \x1fwords\xff"]
+    found = coder.encode(texts)
+    assert coder.known.reads < 20
+    assert found == [b"".join(coder._plain([word.decode("utf-8", "replace") for word in (text or b"").split()])) for text in texts]
